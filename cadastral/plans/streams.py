@@ -1,0 +1,17 @@
+"""Streaming query entry points."""
+
+
+def bronze_stream_ingest(spark, folder):
+    raise NotImplementedError
+
+
+def archive_stream_extract(spark, folder):
+    raise NotImplementedError
+
+
+def gold_stream_refresh(spark, folder):
+    raise NotImplementedError
+
+
+def landing_arrivals_by_day(spark, folder):
+    raise NotImplementedError
