@@ -19,3 +19,18 @@ Importing the package starts nothing.
 """
 
 __all__ = ["schemas", "functions", "sources", "operators", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Let Python tasks run without the package installed on executors:
+    functions of this package sent to tasks are pickled by value."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -57,8 +57,9 @@ def _publish(spark: SparkSession, table_path: str, version: str) -> None:
     finally:
         out.close()
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(root.toUri(), conf)
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(tmp, jvm.org.apache.hadoop.fs.Path(root, POINTER), [overwrite])
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    fc.rename(tmp, jvm.org.apache.hadoop.fs.Path(root, POINTER), options)
 
 
 def table_overwrite(df: DataFrame, table_path: str, fmt: str = "parquet",
