@@ -13,14 +13,14 @@ so both scale with the data and never gather a group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastral.operators.profiles import is_finite
 
 KNOWN_SIZES = ("01", "03", "05")
 UNSTATED = ("00",)
-MIN_SUPPORT = 5
+MIN_SUPPORT = 50      # known rows a cell needs before its own majority is trusted
 
 LEVELS = (
     ("natureza_juridica", "qualificacao_responsavel", "capital_band"),
@@ -46,11 +46,12 @@ def fit_size_model(companies: DataFrame, min_support: int = MIN_SUPPORT) -> list
     tables = []
     for i, keys in enumerate(LEVELS):
         counts = known.groupBy(*keys, "cod_porte").agg(F.count(F.lit(1)).alias("n"))
-        w = Window.partitionBy(*keys).orderBy(F.col("n").desc(), F.col("cod_porte"))
-        best = (counts.withColumn("support", F.sum("n").over(Window.partitionBy(*keys)))
-                .withColumn("rk", F.row_number().over(w))
-                .where((F.col("rk") == 1) & (F.col("support") >= min_support))
-                .select(*keys, F.col("cod_porte").alias(f"guess{i}")))
+        # most frequent code per cell; among equally frequent codes the smallest
+        rank = F.struct(F.col("n"), F.lit(100) - F.col("cod_porte").cast("int"))
+        best = (counts.groupBy(*keys)
+                .agg(F.max_by("cod_porte", rank).alias(f"guess{i}"), F.sum("n").alias("support"))
+                .where(F.col("support") >= min_support)
+                .select(*keys, f"guess{i}"))
         tables.append(best)
     return tables
 
