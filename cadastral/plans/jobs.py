@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from cadastral.sources.landing import (
     records_by_file,
     require_discovered,
     route,
+    routed_lines,
 )
 from cadastral.sources.tables import table_overwrite, table_scan
 
@@ -71,13 +73,23 @@ class BronzeResult:
 def bronze_job(files: DataFrame, bronze_dir: str, fmt: str = "parquet") -> BronzeResult:
     """Load every routed landed file into the raw tables ``empresas`` and
     ``socios`` under ``bronze_dir`` (all shards of a table together; a
-    rerun replaces both).  Fails when discovery finds nothing."""
+    rerun replaces both).  Fails when discovery finds nothing.
+
+    Files are decoded and split into lines once; the lines are kept
+    (memory, spilling to disk) while both tables and the per-file report
+    are written from them, and released at the end.  A lost executor only
+    costs recomputing its own files' lines."""
     require_discovered(files)
-    written = {}
-    for name, df in bronze_tables(files).items():
-        written[name] = table_overwrite(df, f"{bronze_dir}/{name}", fmt)
+    lines = routed_lines(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        written = {}
+        for name, entity in ENTITIES.items():
+            records = parse_records(lines.where(F.col("table") == name).select("line"), entity)
+            written[name] = table_overwrite(records, f"{bronze_dir}/{name}", fmt)
+        loaded = table_overwrite(records_by_file(files, lines), f"{bronze_dir}/_loaded_files", fmt)
+    finally:
+        lines.unpersist()
     spark = files.sparkSession
-    loaded = table_overwrite(records_by_file(files), f"{bronze_dir}/_loaded_files", fmt)
     return BronzeResult(spark.read.format(fmt).load(loaded), skipped_landing_names(files), written)
 
 

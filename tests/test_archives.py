@@ -13,9 +13,14 @@ def _good(name):
     return "EMPRECSV" in name.upper() or "SOCIOCSV" in name.upper()
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def rows(spark, data_root):
-    return [r.asDict() for r in read(spark, os.path.join(data_root, "sf0.01"), "archives").collect()]
+def rows(spark, folder):
+    return [r.asDict() for r in read(spark, folder, "archives").collect()]
 
 
 def _open(content):
@@ -29,7 +34,7 @@ def _open(content):
         return None
 
 
-def test_zip_scan_brute_force(spark, sf001, rows):
+def test_zip_scan_brute_force(spark, folder, rows):
     want = set()
     for a in rows:
         zf = _open(a["content"])
@@ -42,12 +47,12 @@ def test_zip_scan_brute_force(spark, sf001, rows):
             for no, line in enumerate(re.split(r"\r\n|\r|\n", text), start=1):
                 if line:
                     want.add((a["path"], info.filename, no, line))
-    got = {tuple(r) for r in zips.zip_scan(read(spark, sf001, "archives")).collect()}
+    got = {tuple(r) for r in zips.zip_scan(read(spark, folder, "archives")).collect()}
     assert got == want and want
 
 
-def test_manifest_and_members(spark, sf001, rows):
-    manifest = {tuple(r) for r in zips.zip_manifest(read(spark, sf001, "archives")).collect()}
+def test_manifest_and_members(spark, folder, rows):
+    manifest = {tuple(r) for r in zips.zip_manifest(read(spark, folder, "archives")).collect()}
     want = set()
     for a in rows:
         zf = _open(a["content"])
@@ -57,13 +62,13 @@ def test_manifest_and_members(spark, sf001, rows):
             want |= {(a["path"], i.filename, "ok") for i in zf.infolist() if _good(i.filename)}
     assert manifest == want
     assert any(s == "error" for _, _, s in manifest)
-    members = zips.zip_member_filter(read(spark, sf001, "archives")).collect()
+    members = zips.zip_member_filter(read(spark, folder, "archives")).collect()
     assert {(r.archive, r.member) for r in members if r.selected} == {(a, m) for a, m, s in want if s == "ok"}
 
 
-def test_extract_lands_exact_bytes(spark, sf001, rows, scratch):
+def test_extract_lands_exact_bytes(spark, folder, rows, scratch):
     landing_dir = os.path.join(scratch, "landing")
-    report = zips.extract_members(read(spark, sf001, "archives"), landing_dir).collect()
+    report = zips.extract_members(read(spark, folder, "archives"), landing_dir).collect()
     for a in rows:
         zf = _open(a["content"])
         if zf is None:

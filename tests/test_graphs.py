@@ -78,16 +78,14 @@ SMALL = [("A", "B"), ("B", "C"), ("C", "D"), ("A", "E"), ("E", "D"), ("R", "X"),
          ("Z", "X"), ("S", "S"), ("P", "Q"), ("Q", "P"), ("M", "N"), ("N", "O"), ("O", "M"), ("K", "M")]
 
 
-@pytest.fixture(scope="module")
-def real_edges(spark, data_root):
+@pytest.mark.parametrize("which", ["small", "sf0.01", "odd"])
+def test_groups_owners_cycles(spark, which, data_root):
     import os
-    edges = ownership.corporate_ownership_edges(read(spark, os.path.join(data_root, "sf0.01"), "socios"))
-    return [(r.owner_cnpj, r.owned_cnpj) for r in edges.collect()]
-
-
-@pytest.mark.parametrize("which", ["small", "real"])
-def test_groups_owners_cycles(spark, which, real_edges):
-    pairs = SMALL if which == "small" else real_edges
+    if which == "small":
+        pairs = SMALL
+    else:
+        edges = ownership.corporate_ownership_edges(read(spark, os.path.join(data_root, which), "socios"))
+        pairs = [(r.owner_cnpj, r.owned_cnpj) for r in edges.collect()]
     df = _edges_df(spark, pairs)
     groups = {r.cnpj: (r.group_id, r.group_size) for r in ownership.ownership_groups(df).collect()}
     assert groups == _components(pairs)
@@ -97,9 +95,10 @@ def test_groups_owners_cycles(spark, which, real_edges):
     assert cycles == _cycles(pairs)
 
 
-@pytest.mark.parametrize("block", [2, 512])
-def test_interlocks_brute_force(spark, sf001, block):
-    partners = silver_partners(read(spark, sf001, "socios"))
+@pytest.mark.parametrize("block,snapshot", [(2, "sf0.01"), (512, "sf0.01"), (3, "odd")])
+def test_interlocks_brute_force(spark, data_root, block, snapshot):
+    import os
+    partners = silver_partners(read(spark, os.path.join(data_root, snapshot), "socios"))
     rows = [r.asDict() for r in partners.collect()]
     import re
     from tests.test_functions import _reference_lenient

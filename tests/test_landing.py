@@ -30,12 +30,20 @@ def _py_lines(content: bytes):
     return re.split(r"\r\n|\r|\n", text)
 
 
+SNAPSHOTS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=SNAPSHOTS)
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def landed(spark, data_root):
-    return [r.asDict() for r in read(spark, os.path.join(data_root, "sf0.01"), "landed_files").collect()]
+def landed(spark, folder):
+    return [r.asDict() for r in read(spark, folder, "landed_files").collect()]
 
 
-def test_records_by_file_brute_force(spark, sf001, landed):
+def test_records_by_file_brute_force(spark, folder, landed):
     want = {}
     for f in landed:
         p = f["path"]
@@ -45,12 +53,12 @@ def test_records_by_file_brute_force(spark, sf001, landed):
         table = "socios" if "SOCIO" in up else "empresas" if "EMPRE" in up else None
         if table:
             want[p] = (table, sum(1 for x in _py_lines(bytes(f["content"])) if x))
-    got = {r.file: (r.table, r.rows) for r in landing.records_by_file(read(spark, sf001, "landed_files")).collect()}
+    got = {r.file: (r.table, r.rows) for r in landing.records_by_file(read(spark, folder, "landed_files")).collect()}
     assert got == want
 
 
-def test_csv_scan_matches_spark_csv_reader(spark, sf001, landed, scratch):
-    files = read(spark, sf001, "landed_files")
+def test_csv_scan_matches_spark_csv_reader(spark, folder, landed, scratch):
+    files = read(spark, folder, "landed_files")
     for entity in ENTITIES.values():
         folder = os.path.join(scratch, entity.table)
         os.makedirs(folder)
@@ -68,7 +76,7 @@ def test_csv_scan_matches_spark_csv_reader(spark, sf001, landed, scratch):
             Counter(tuple(r) for r in ref.collect())
 
 
-def test_malformed_lines_brute_force(spark, sf001, landed):
+def test_malformed_lines_brute_force(spark, folder, landed):
     want = set()
     for f in landed:
         p = f["path"]
@@ -81,14 +89,14 @@ def test_malformed_lines_brute_force(spark, sf001, landed):
         for no, line in enumerate(_py_lines(bytes(f["content"])), start=1):
             if line and split_count(line) != entity.width:
                 want.add((p, no, split_count(line), entity.width))
-    got = {tuple(r) for r in landing.field_count_mismatches(read(spark, sf001, "landed_files")).collect()}
+    got = {tuple(r) for r in landing.field_count_mismatches(read(spark, folder, "landed_files")).collect()}
     assert got == want and got
 
 
-def test_field_count_agrees_with_from_csv(spark, sf001):
+def test_field_count_agrees_with_from_csv(spark, folder):
     """Wherever from_csv accepts a line as exactly the table's width, the
     counter must say so too, and vice versa, on every landed line."""
-    files = read(spark, sf001, "landed_files")
+    files = read(spark, folder, "landed_files")
     lines = landing.file_lines(landing.routed_files(files).select("path", "table", "content"))
     for entity in ENTITIES.values():
         part = lines.where(F.col("table") == entity.table).select("line", F.col("line").alias("text"))
