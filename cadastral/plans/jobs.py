@@ -23,7 +23,11 @@ from cadastral.schemas import COMPANIES, ENTITIES, GOLD_TABLE, PARTNERS, Entity
 from cadastral.sources.archives import extract_members, zip_member_filter, zip_scan
 from cadastral.sources.jdbc import jdbc_overwrite, jdbc_read
 from cadastral.sources.landing import (
+    DISCOVERY_SUFFIXES,
+    NothingDiscovered,
     csv_scan,
+    folder_routing,
+    folder_text_lines,
     is_discovered,
     parse_records,
     read_landing_folder,
@@ -93,6 +97,31 @@ def bronze_job(files: DataFrame, bronze_dir: str, fmt: str = "parquet") -> Bronz
     return BronzeResult(spark.read.format(fmt).load(loaded), skipped_landing_names(files), written)
 
 
+def bronze_job_from_folder(spark: SparkSession, landing_dir: str, bronze_dir: str,
+                           fmt: str = "parquet") -> BronzeResult:
+    """:func:`bronze_job` for a landing folder on storage, reading the files
+    splittably: a file of any size is parsed by many tasks.  The per-file
+    report takes file names from the folder listing, so an empty file is
+    reported with 0 rows."""
+    discovered = folder_routing(spark, landing_dir)
+    if discovered.isEmpty():
+        raise NothingDiscovered("no landed file ends in " + ", ".join(DISCOVERY_SUFFIXES))
+    routing = discovered.where(F.col("table").isNotNull())
+    plan = [(r.file, r.table) for r in routing.select("file", "table").collect()]
+    written, counts = {}, []
+    for name, entity in ENTITIES.items():
+        lines = folder_text_lines(spark, landing_dir, [f for f, t in plan if t == name])
+        table_overwrite(parse_records(lines.select("line"), entity), f"{bronze_dir}/{name}", fmt)
+        written[name] = f"{bronze_dir}/{name}"
+        counts.append(lines.groupBy("file").agg(F.count_if(F.length("line") > 0).alias("rows")))
+    per_file = reduce(DataFrame.unionByName, counts)
+    report = (routing.join(per_file, "file", "left")
+              .select("table", "file", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+    loaded = table_overwrite(report, f"{bronze_dir}/_loaded_files", fmt)
+    files = read_landing_folder(spark, landing_dir)
+    return BronzeResult(spark.read.format(fmt).load(loaded), skipped_landing_names(files), written)
+
+
 # ---- silver -----------------------------------------------------------------
 
 def silver_job(spark: SparkSession, bronze_dir: str, silver_dir: str, fmt: str = "parquet") -> DataFrame:

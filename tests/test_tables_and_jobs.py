@@ -86,3 +86,24 @@ def test_end_to_end_run(spark, sf001, scratch):
     landed_members = {r.member for r in result.extracted.collect() if r.member and "/" not in r.member}
     loaded = {r.file for r in result.bronze.loaded.collect()}
     assert {m for m in landed_members if m.endswith((".SOCIOCSV", ".EMPRECSV", ".CSV"))} <= loaded
+
+
+def test_folder_load_equals_table_load(spark, odd, scratch):
+    files = read(spark, odd, "landed_files")
+    landing_dir = os.path.join(scratch, "landing")
+    for r in files.collect():
+        path = os.path.join(landing_dir, r.path)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as out:
+            out.write(bytes(r.content))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        from_folder = jobs.bronze_job_from_folder(spark, landing_dir, f"{scratch}/bronze_folder")
+        from_table = jobs.bronze_job(files, f"{scratch}/bronze_table")
+        assert _bag(from_folder.loaded) == _bag(from_table.loaded)
+        for name in ("empresas", "socios"):
+            assert _bag(table_scan(spark, f"{scratch}/bronze_folder/{name}")) == \
+                _bag(table_scan(spark, f"{scratch}/bronze_table/{name}"))
+        assert _bag(from_folder.skipped) == _bag(from_table.skipped)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
