@@ -1,8 +1,9 @@
 """Plain-SQL (DuckDB dialect) statements of the scalar readings.
 
 They state the same readings as :mod:`cadastral.functions.scalars` in SQL,
-so that reference queries beside each operator can be written against the
-raw tables and run on an independent engine as a check of the Spark code.
+so that the SQL statements kept beside each operator can be written
+against the raw tables and run on an independent engine as a check of the
+Spark code.
 """
 
 from __future__ import annotations
