@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from cadastral.functions import numeric_code_equals, target_flag
 from cadastral.functions.sql import foreign_sql
+from cadastral.operators.refine import SILVER_COMPANIES_SQL, SILVER_PARTNERS_SQL
 from cadastral.operators.refine import silver_companies, silver_partners
 
 FOREIGN_TYPE = 3
@@ -156,3 +157,24 @@ VIEW_WITH_PARTNERS_SQL = f"SELECT * FROM ({GOLD_INDICATORS_SQL}) WHERE qtde_soci
 VIEW_FOREIGN_PARTNER_SQL = f"SELECT * FROM ({GOLD_INDICATORS_SQL}) WHERE flag_socio_estrangeiro"
 VIEW_TARGET_SQL = f"SELECT * FROM ({GOLD_INDICATORS_SQL}) WHERE doc_alvo"
 VIEW_TARGET_FOREIGN_SQL = f"SELECT * FROM ({GOLD_INDICATORS_SQL}) WHERE doc_alvo AND flag_socio_estrangeiro"
+
+
+# Pair-level and group-level statements over the raw tables.
+COMPANY_PARTNER_JOIN_SQL = f"""
+SELECT c.cnpj, c.razao_social, c.natureza_juridica, c.qualificacao_responsavel, c.capital_social, c.cod_porte,
+       p.tipo_socio, p.nome_socio, p.documento_socio, p.codigo_qualificacao_socio
+FROM ({SILVER_COMPANIES_SQL}) c JOIN ({SILVER_PARTNERS_SQL}) p ON c.cnpj = p.cnpj
+"""
+
+PARTNER_COUNT_SQL = """
+SELECT e.cnpj_basico AS cnpj, e.porte_da_empresa AS cod_porte, count(*) AS qtde_socios
+FROM empresas e JOIN socios s ON e.cnpj_basico = s.cnpj_basico
+GROUP BY 1, 2
+"""
+
+FOREIGN_PARTNER_FLAG_SQL = f"""
+SELECT e.cnpj_basico AS cnpj, e.porte_da_empresa AS cod_porte,
+       count(*) FILTER (WHERE {foreign_sql('s.identificador_de_socio')}) > 0 AS flag_socio_estrangeiro
+FROM empresas e JOIN socios s ON e.cnpj_basico = s.cnpj_basico
+GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastral.functions.sql import lenient_int_sql
 from cadastral.operators.sketches import persons
 
 # Companies per block when a person's company list is split for pairing; a
@@ -51,3 +52,25 @@ def company_interlocks(partners: DataFrame, block: int = PAIR_BLOCK) -> DataFram
              .where((F.col("lo") < F.col("hi")) | (F.col("a") < F.col("b")))
              .select(F.least("a", "b").alias("cnpj_a"), F.greatest("a", "b").alias("cnpj_b")))
     return pairs.groupBy("cnpj_a", "cnpj_b").agg(F.count(F.lit(1)).alias("shared_people"))
+
+
+# Persons of natural-person partner rows, and the two queries over them, in SQL.
+_PERSONS_SQL = f"""
+SELECT cnpj_basico AS cnpj, cnpj_cpf_do_socio AS documento,
+       upper(regexp_replace(nome_do_socio_ou_razao_social, '^\\s+|\\s+$', '', 'g')) AS nome
+FROM socios
+WHERE coalesce({lenient_int_sql('identificador_de_socio')} = 2, false)
+  AND cnpj_cpf_do_socio IS NOT NULL AND nome_do_socio_ou_razao_social IS NOT NULL AND cnpj_basico IS NOT NULL
+"""
+
+PARTNER_PORTFOLIO_SQL = f"""
+SELECT documento, nome, count(DISTINCT cnpj) AS companies, count(*) AS partner_rows
+FROM ({_PERSONS_SQL}) GROUP BY 1, 2 HAVING count(DISTINCT cnpj) >= 2
+"""
+
+COMPANY_INTERLOCKS_SQL = f"""
+WITH links AS (SELECT DISTINCT documento, nome, cnpj FROM ({_PERSONS_SQL}))
+SELECT a.cnpj AS cnpj_a, b.cnpj AS cnpj_b, count(*) AS shared_people
+FROM links a JOIN links b ON a.documento = b.documento AND a.nome = b.nome AND a.cnpj < b.cnpj
+GROUP BY 1, 2
+"""

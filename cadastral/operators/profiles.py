@@ -156,3 +156,14 @@ SELECT {lenient_int_sql('natureza_juridica')} AS natureza_juridica, count(*) AS
        sum({_CAP}) FILTER (WHERE {_FINITE}) AS capital_total
 FROM empresas GROUP BY 1
 """
+
+
+_VALID_DATE = """coalesce(regexp_matches(data_de_entrada_sociedade, '^[0-9]{8}$')
+  AND CAST(substr(data_de_entrada_sociedade, 1, 4) AS INTEGER) >= 1800
+  AND strftime(try_strptime(data_de_entrada_sociedade, '%Y%m%d'), '%Y%m%d') = data_de_entrada_sociedade, false)"""
+
+PARTNER_ENTRIES_BY_YEAR_SQL = f"""
+SELECT CASE WHEN {_VALID_DATE} THEN CAST(substr(data_de_entrada_sociedade, 1, 4) AS INTEGER) END AS year,
+       count(*) AS partner_rows
+FROM socios GROUP BY 1
+"""

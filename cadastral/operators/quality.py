@@ -204,3 +204,11 @@ GROUP BY 1
 def gold_duplicate_keys(gold: DataFrame) -> DataFrame:
     """Keys on two or more indicator rows: ``cnpj, gold_rows``."""
     return gold.groupBy("cnpj").agg(F.count(F.lit(1)).alias("gold_rows")).where("gold_rows >= 2")
+
+
+GOLD_DUPLICATE_KEYS_SQL = """
+SELECT e.cnpj_basico AS cnpj, count(DISTINCT e.porte_da_empresa) + max(CASE WHEN e.porte_da_empresa IS NULL THEN 1 ELSE 0 END)
+       AS gold_rows
+FROM empresas e WHERE EXISTS (SELECT 1 FROM socios s WHERE s.cnpj_basico = e.cnpj_basico)
+GROUP BY 1 HAVING gold_rows >= 2
+"""

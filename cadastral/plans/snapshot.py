@@ -24,6 +24,8 @@ from cadastral.sources import archives as zips
 from cadastral.sources import landing
 from cadastral.sources.tables import table_overwrite, table_scan
 
+from cadastral.functions.sql import decimal_comma_sql, foreign_sql, lenient_int_sql
+
 EMBEDDED_JDBC_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
@@ -139,6 +141,22 @@ def decimal_comma(spark, folder):
     return raw.select("raw", reading("raw").alias("value"))
 
 
+LENIENT_INT_SQL = f"""
+SELECT raw, {lenient_int_sql('raw')} AS value FROM (
+  SELECT natureza_juridica AS raw FROM empresas UNION SELECT qualificacao_do_responsavel FROM empresas)
+WHERE raw IS NOT NULL
+"""
+
+DECIMAL_COMMA_SQL = f"""
+SELECT raw, {decimal_comma_sql('raw')} AS value
+FROM (SELECT DISTINCT capital_social_da_empresa AS raw FROM empresas WHERE capital_social_da_empresa IS NOT NULL)
+"""
+
+NUMERIC_CODE_EQUALS_SQL = f"""
+SELECT raw, {foreign_sql('raw')} AS is_foreign FROM (SELECT DISTINCT identificador_de_socio AS raw FROM socios)
+"""
+
+
 def numeric_code_equals(spark, folder):
     """Every distinct raw partner type (NULL included) and whether it is foreign."""
     from cadastral.functions import numeric_code_equals as reading
@@ -267,6 +285,39 @@ def ownership_cycles(spark, folder):
 
 # ---- landing folder and archives ---------------------------------------------
 
+_DISCOVERED_SQL = "(path NOT LIKE '%/%' AND (suffix(path, '.CSV') OR suffix(path, '.SOCIOCSV') OR suffix(path, '.EMPRECSV')))"
+_ROUTE_SQL = "(CASE WHEN upper(path) LIKE '%SOCIO%' THEN 'socios' WHEN upper(path) LIKE '%EMPRE%' THEN 'empresas' END)"
+
+LANDED_FILE_SCAN_SQL = f"SELECT path AS file FROM landed_files WHERE {_DISCOVERED_SQL}"
+
+ROUTE_FILES_SQL = f'SELECT path AS file, {_ROUTE_SQL} AS "table" FROM landed_files WHERE {_DISCOVERED_SQL}'
+
+LANDING_SNAPSHOT_INVENTORY_SQL = """
+SELECT upper(list_filter(string_split(regexp_extract(path, '[^/]*$'), '.'),
+                         lambda x: regexp_matches(x, '^[Dd][0-9]{5}$'))[1]) AS snapshot,
+       count(*) AS files, sum(length) AS bytes, timezone('UTC', min(modification_time)) AS first_arrival,
+       timezone('UTC', max(modification_time)) AS last_arrival
+FROM landed_files GROUP BY 1
+"""
+
+LANDING_ARRIVALS_BY_DAY_SQL = f"""
+SELECT CAST(timezone('UTC', modification_time) AS DATE) AS day, count(*) AS files, sum(length) AS bytes,
+       count(*) FILTER (WHERE {_DISCOVERED_SQL} AND {_ROUTE_SQL} IS NOT NULL) AS routed_files
+FROM landed_files GROUP BY 1
+"""
+
+TABLE_PROFILE_SQL = """
+SELECT 'empresas' AS "table", count(*) AS row_count,
+  'cnpj_basico:string,razao_social_nome_empresarial:string,natureza_juridica:string,qualificacao_do_responsavel:string,capital_social_da_empresa:string,porte_da_empresa:string,ente_federativo_responsavel:string' AS schema
+FROM empresas
+UNION ALL SELECT 'socios', count(*),
+  'cnpj_basico:string,identificador_de_socio:string,nome_do_socio_ou_razao_social:string,cnpj_cpf_do_socio:string,qualificacao_do_socio:string,data_de_entrada_sociedade:string,pais:string,representante_legal:string,nome_do_representante:string,qualificacao_representante_legal:string,faixa_etaria:string'
+FROM socios
+UNION ALL SELECT 'landed_files', count(*), 'path:string,modification_time:timestamp,length:bigint,content:binary' FROM landed_files
+UNION ALL SELECT 'archives', count(*), 'path:string,modification_time:timestamp,length:bigint,content:binary' FROM archives
+"""
+
+
 def landed_file_scan(spark, folder):
     files = _files(spark, folder)
     landing.require_discovered(files)
