@@ -31,7 +31,6 @@ def is_finite(c: Column | str) -> Column:
 
 def _rows_and_distinct(df: DataFrame, group: list[Column | str], key: str,
                        rows_name: str, distinct_name: str) -> DataFrame:
-    names = [g if isinstance(g, str) else None for g in group]
     first = df.groupBy(*group, key).agg(F.count(F.lit(1)).alias("_n"))
     cols = [n for n in first.columns if n not in (key, "_n")]
     return first.groupBy(*cols).agg(F.sum("_n").cast("bigint").alias(rows_name),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cadastral.operators.indicators import gold_indicators, view_foreign_partner, view_target, view_with_partners
 from cadastral.operators.refine import silver_companies, silver_partners
-from cadastral.operators.reports import layer_inspection, preview, view_counts
+from cadastral.operators.reports import layer_inspection, preview, previews_table, view_counts
 from cadastral.schemas import COMPANIES, ENTITIES, GOLD_TABLE, PARTNERS, Entity
 from cadastral.sources.archives import extract_members, zip_member_filter, zip_scan
 from cadastral.sources.jdbc import jdbc_overwrite, jdbc_read
@@ -199,12 +199,10 @@ def inspect_layers(empresas: DataFrame, socios: DataFrame, companies: DataFrame,
 
 
 def show_inspection(inspection: Inspection) -> None:
-    """Print the reports and previews, untruncated."""
+    """Print the reports and all previews (in one action), untruncated."""
     inspection.layers.show(truncate=False)
     inspection.view_counts.show(truncate=False)
-    for name, df in inspection.previews.items():
-        print(name)
-        df.show(truncate=False)
+    previews_table(inspection.previews).show(n=10 * len(inspection.previews), truncate=False)
 
 
 # ---- whole snapshot -----------------------------------------------------------

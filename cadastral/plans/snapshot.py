@@ -77,7 +77,14 @@ def foreign_partner_flag(spark, folder):
 
 
 def gold_indicators(spark, folder):
-    return _gold(spark, folder)
+    """The indicator job as it runs in production: refine the raw tables into
+    stored refined tables, build gold from those, store it as
+    ``final_result`` (a new version replaces the old one only on success)
+    and return the stored rows."""
+    root = scratch_path(spark, "layers")
+    e, s = _raw(spark, folder)
+    jobs.silver_write(silver_companies(e), silver_partners(s), f"{root}/silver").collect()
+    return jobs.gold_job(spark, f"{root}/silver", f"{root}/gold")
 
 
 def view_with_partners(spark, folder):
@@ -96,8 +103,15 @@ def view_target_foreign(spark, folder):
     return indicators.view_target_foreign(_gold(spark, folder))
 
 
-def view_counts(spark, folder):
-    return reports.view_counts(_gold(spark, folder))
+def view_counts(spark, folder, show: bool = True):
+    """The gold table and its three views counted in one pass; with
+    ``show``, five rows of each view are printed, untruncated."""
+    gold = _gold(spark, folder)
+    if show:
+        views = {"with_partners": indicators.view_with_partners, "foreign_partner": indicators.view_foreign_partner,
+                 "target": indicators.view_target}
+        reports.previews_table({k: reports.preview(v(gold), 5) for k, v in views.items()}).show(truncate=False)
+    return reports.view_counts(gold)
 
 
 def preview(spark, folder, n: int = 5):
@@ -369,10 +383,15 @@ def table_profile(spark, folder):
                                   for name in ("empresas", "socios", "landed_files", "archives")})
 
 
-def layer_inspection(spark, folder):
+def layer_inspection(spark, folder, show: bool = True):
+    """Row count and columns of every layer; with ``show``, five rows of
+    each table are printed, untruncated."""
     e, s = _raw(spark, folder)
     c, p = silver_companies(e), silver_partners(s)
     inspection = jobs.inspect_layers(e, s, c, p, indicators.gold_indicators(c, p))
+    if show:
+        tables = dict(list(inspection.previews.items())[:5])
+        reports.previews_table(tables).show(n=50, truncate=False)
     return inspection.layers
 
 
@@ -390,8 +409,13 @@ def archive_extract(spark, folder, skip_corrupt: bool = True):
     return out
 
 
-def bronze_load(spark, folder):
-    return jobs.bronze_job(_files(spark, folder), scratch_path(spark, "bronze")).loaded
+def bronze_load(spark, folder, show: bool = True):
+    """Load the landed files into the raw tables; returns what was loaded per
+    file and, with ``show``, prints the names the load never reads."""
+    result = jobs.bronze_job(_files(spark, folder), scratch_path(spark, "bronze"))
+    if show:
+        result.skipped.show(truncate=False)
+    return result.loaded
 
 
 def silver_refine(spark, folder):
@@ -454,6 +478,7 @@ def end_to_end_run(spark, folder, skip_corrupt: bool = True):
     url, props = jdbc_url(spark)
     result = jobs.end_to_end_run(_archives(spark, folder), _files(spark, folder),
                                  scratch_path(spark, "run"), url, props, skip_corrupt=skip_corrupt)
+    jobs.show_inspection(result.inspection)
     return result.exported
 
 
