@@ -11,12 +11,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the operators are tuned for: adaptive execution re-plans joins
-# from real shuffle sizes, splits skewed partitions and coalesces small ones.
+# Settings the operators are tuned for.  Adaptive execution re-plans joins
+# from measured shuffle sizes, splits skewed partitions (a key can hold a
+# large share of all partner rows) and coalesces small ones, so the shuffle
+# partition count can be set high for the largest stage and left to shrink.
+# Text files are split into 256 MiB blocks; Arrow batches handed to Python
+# (ZIP archives) are bounded in bytes, not only in rows.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
 }
