@@ -84,3 +84,33 @@ def impute_size_codes(companies: DataFrame, min_support: int = MIN_SUPPORT) -> D
         "cnpj", "razao_social", "natureza_juridica", "qualificacao_responsavel", "capital_social", "cod_porte",
         F.when(missing, F.col("predicted_porte")).otherwise(F.col("cod_porte")).alias("cod_porte_imputed"),
         missing.alias("imputed"))
+
+
+def imputation_holdout_accuracy(companies: DataFrame, folds: int = 5, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """How well the size model predicts known codes it has not seen.
+
+    Companies with a known size are split by a hash of key and name: one
+    fold in ``folds`` is held out, the model is fitted on the rest and
+    scored on it.  One row per true size code: ``cod_porte, held_out_rows,
+    correct, accuracy``, plus the majority-class rate as ``baseline`` (the
+    accuracy of always guessing the most frequent training code)."""
+    known = companies.where(F.col("cod_porte").isin(*KNOWN_SIZES))
+    held = F.pmod(F.xxhash64("cnpj", "razao_social"), F.lit(folds)) == 0
+    train, test = known.where(~held), known.where(held)
+    default = overall_size(train)
+    scored = predict_size(test, fit_size_model(train, min_support), default)
+    total = scored.groupBy().agg(F.count(F.lit(1)).alias("n"),
+                                 F.count_if(F.col("cod_porte") == F.lit(default)).alias("hits"))
+    per_size = scored.groupBy("cod_porte").agg(
+        F.count(F.lit(1)).alias("held_out_rows"),
+        F.count_if(F.col("predicted_porte") == F.col("cod_porte")).alias("correct"))
+    overall = scored.groupBy().agg(F.count(F.lit(1)).alias("held_out_rows"),
+                                   F.count_if(F.col("predicted_porte") == F.col("cod_porte")).alias("correct")) \
+        .select(F.lit("all").alias("cod_porte"), "held_out_rows", "correct")
+    rows = per_size.unionByName(overall)
+    # the baseline is one number: every row of the report carries it
+    baseline_row = total.first()
+    baseline = None if not baseline_row or not baseline_row["n"] else baseline_row["hits"] / baseline_row["n"]
+    return rows.select("cod_porte", "held_out_rows", "correct",
+                       (F.col("correct") / F.col("held_out_rows")).alias("accuracy"),
+                       F.lit(baseline).cast("double").alias("baseline"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastral.operators import indicators, ownership, people, profiles, quality, reports, sketches
-from cadastral.operators.imputation import impute_size_codes
+from cadastral.operators.imputation import impute_size_codes, imputation_holdout_accuracy as holdout
 from cadastral.operators.refine import silver_companies, silver_partners
 from cadastral.plans import jobs
 from cadastral.session import scratch_path
@@ -273,6 +273,14 @@ def size_code_imputation(spark, folder):
     return impute_size_codes(_silver(spark, folder)[0])
 
 
+def imputation_holdout_accuracy(spark, folder):
+    return holdout(_silver(spark, folder)[0])
+
+
+def ownership_depth_distribution(spark, folder):
+    return ownership.ownership_depth_distribution(ultimate_owners(spark, folder))
+
+
 def partner_portfolio(spark, folder):
     return people.partner_portfolio(_silver(spark, folder)[1])
 

@@ -118,3 +118,17 @@ def test_interlocks_brute_force(spark, data_root, block, snapshot):
     portfolio = {(r.documento, r.nome): (r.companies, r.partner_rows)
                  for r in people.partner_portfolio(partners).collect()}
     assert {k: v[0] for k, v in portfolio.items()} == {k: len(v) for k, v in by_person.items() if len(v) >= 2}
+
+
+def test_depth_distribution_brute_force(spark, data_root):
+    import os
+    from collections import Counter
+    edges = ownership.corporate_ownership_edges(read(spark, os.path.join(data_root, "odd"), "socios"))
+    pairs = [(r.owner_cnpj, r.owned_cnpj) for r in edges.collect()]
+    nearest = {}
+    for (node, _), d in _ultimate(pairs).items():
+        nearest[node] = min(d, nearest.get(node, d))
+    want = Counter(nearest.values())
+    got = {r.levels: r.companies for r in
+           ownership.ownership_depth_distribution(ownership.ultimate_owners(_edges_df(spark, pairs))).collect()}
+    assert got == dict(want)

@@ -44,3 +44,14 @@ def test_held_out_accuracy_beats_majority_baseline(spark, data_root):
     hits = scored.where(F.col("predicted_porte") == F.col("cod_porte")).count()
     baseline = test.where(F.col("cod_porte") == overall_size(train)).count()
     assert total > 0 and hits >= baseline
+
+
+def test_holdout_report_is_consistent(spark, sf001):
+    from cadastral.operators.imputation import imputation_holdout_accuracy
+    companies = silver_companies(read(spark, sf001, "empresas"))
+    rows = {r.cod_porte: r for r in imputation_holdout_accuracy(companies).collect()}
+    parts = [r for k, r in rows.items() if k != "all"]
+    assert rows["all"].held_out_rows == sum(r.held_out_rows for r in parts)
+    assert rows["all"].correct == sum(r.correct for r in parts)
+    assert all(0 <= r.accuracy <= 1 for r in rows.values())
+    assert rows["all"].accuracy >= rows["all"].baseline
