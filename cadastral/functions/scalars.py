@@ -85,7 +85,7 @@ def is_valid_yyyymmdd(c: ColumnOrName, min_year: int = 1800) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(
         F.coalesce(
             well_formed
-            & (F.substring(c, 1, 4).cast("int") >= F.lit(min_year))
+            & (F.substring(c, 1, 4).try_cast("int") >= F.lit(min_year))
             & (F.date_format(parsed, "yyyyMMdd") == c),
             F.lit(False),
         )

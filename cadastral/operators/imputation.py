@@ -47,7 +47,7 @@ def fit_size_model(companies: DataFrame, min_support: int = MIN_SUPPORT) -> list
     for i, keys in enumerate(LEVELS):
         counts = known.groupBy(*keys, "cod_porte").agg(F.count(F.lit(1)).alias("n"))
         # most frequent code per cell; among equally frequent codes the smallest
-        rank = F.struct(F.col("n"), F.lit(100) - F.col("cod_porte").cast("int"))
+        rank = F.struct(F.col("n"), F.lit(100) - F.col("cod_porte").try_cast("int"))
         best = (counts.groupBy(*keys)
                 .agg(F.max_by("cod_porte", rank).alias(f"guess{i}"), F.sum("n").alias("support"))
                 .where(F.col("support") >= min_support)

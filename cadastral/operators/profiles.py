@@ -75,7 +75,7 @@ FROM socios WHERE {foreign_sql('identificador_de_socio')} GROUP BY 1
 def entry_year(c: Column | str) -> Column:
     """Year of a valid ``YYYYMMDD`` joining date, else NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(is_valid_yyyymmdd(c), F.substring(c, 1, 4).cast("int"))
+    return F.when(is_valid_yyyymmdd(c), F.substring(c, 1, 4).try_cast("int"))
 
 
 def partner_entries_by_year(socios: DataFrame) -> DataFrame:
