@@ -79,3 +79,25 @@ def test_extract_lands_exact_bytes(spark, folder, rows, scratch):
                 with open(os.path.join(landing_dir, info.filename), "rb") as fh:
                     assert fh.read() == zf.read(info)
     assert not [f for _, _, fs in os.walk(landing_dir) for f in fs if f.endswith(".partial")]
+
+
+def test_skipped_names_brute_force(spark, folder, rows):
+    from cadastral.plans.jobs import skipped_landing_names
+
+    def reason(name):
+        if "/" in name or not name.endswith((".CSV", ".SOCIOCSV", ".EMPRECSV")):
+            return "undiscovered"
+        if "SOCIO" not in name.upper() and "EMPRE" not in name.upper():
+            return "unrouted"
+        return None
+
+    files = read(spark, folder, "landed_files")
+    want = {("landed", None, r.path, reason(r.path)) for r in files.select("path").collect() if reason(r.path)}
+    for a in rows:
+        zf = _open(a["content"])
+        if zf is None:
+            continue
+        want |= {("archive", a["path"], i.filename, reason(i.filename)) for i in zf.infolist()
+                 if _good(i.filename) and reason(i.filename)}
+    got = {tuple(r) for r in skipped_landing_names(files, read(spark, folder, "archives")).collect()}
+    assert got == want and want
