@@ -265,6 +265,11 @@ def frequent_partner_names(spark, folder, phi: float = 0.0005):
     return sketches.frequent_partner_names(_raw(spark, folder)[1], phi)
 
 
+def partner_tenure_by_size(spark, folder):
+    e, s = _raw(spark, folder)
+    return sketches.partner_tenure_by_size(silver_companies(e), s)
+
+
 def sampled_companies(spark, folder, fraction: float = 0.01, seed: int = 42):
     return sketches.sampled_companies(_raw(spark, folder)[0], fraction, seed)
 
