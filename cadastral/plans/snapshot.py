@@ -83,7 +83,8 @@ def gold_indicators(spark, folder):
     and return the stored rows."""
     root = scratch_path(spark, "layers")
     e, s = _raw(spark, folder)
-    jobs.silver_write(silver_companies(e), silver_partners(s), f"{root}/silver").collect()
+    table_overwrite(silver_companies(e), f"{root}/silver/Empresas")
+    table_overwrite(silver_partners(s), f"{root}/silver/Socios")
     return jobs.gold_job(spark, f"{root}/silver", f"{root}/gold")
 
 
