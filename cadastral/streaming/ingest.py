@@ -161,9 +161,22 @@ def _latest_state(spark: SparkSession, state_dir: str, before: int, schema: str,
     return spark.read.format(fmt).schema(schema).load(_batch_path(state_dir, max(ids)))
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def _gold_batch(state_dir: str, gold_dir: str, fmt: str):
     from cadastral.operators.indicators import company_rows_by_group, partner_stats_by_key
 
+    # State folders and gold versions written by this run, oldest first.  A
+    # batch only ever reads the state of the batch before it (also when it
+    # is replayed), so anything older that this run wrote is deleted; what
+    # earlier runs wrote is left alone.
+    made_states: list[int] = []
+    made_versions: list[str] = []
+
     def handle(files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
         files = files.persist()
@@ -183,7 +196,15 @@ def _gold_batch(state_dir: str, gold_dir: str, fmt: str):
             groups = state_c.join(state_p, "cnpj").select(
                 "cnpj", "cod_porte", (F.col("company_rows") * F.col("partners")).alias("qtde_socios"),
                 (F.col("foreign") > 0).alias("flag_socio_estrangeiro"))
-            table_overwrite(gold_from_groups(groups), f"{gold_dir}/{GOLD_TABLE}", fmt)
+            made_versions.append(table_overwrite(gold_from_groups(groups), f"{gold_dir}/{GOLD_TABLE}", fmt))
+            if batch_id not in made_states:
+                made_states.append(batch_id)
+            for old in [b for b in made_states if b < batch_id - 1]:
+                for part in ("companies", "partners"):
+                    _delete(spark, _batch_path(f"{state_dir}/{part}", old))
+                made_states.remove(old)
+            while len(made_versions) > 2:
+                _delete(spark, made_versions.pop(0))
         finally:
             files.unpersist()
     return handle

@@ -52,3 +52,27 @@ def test_arrivals_by_day_static_equals_streaming_shape(spark, odd):
         want[d] += 1
         size[d] += r.length
     assert got == {d: (want[d], size[d]) for d in want}
+
+
+def test_gold_stream_keeps_bounded_state_and_matches_batch(spark, odd, scratch):
+    from cadastral.operators.indicators import gold_from_raw
+    from cadastral.schemas import COMPANIES, PARTNERS
+    from cadastral.sources.landing import csv_scan
+
+    # Spark's file sources skip zero-length files, so only non-empty files are landed here.
+    files = read(spark, odd, "landed_files").where(F.col("length") > 0)
+    landing_dir = os.path.join(scratch, "landing")
+    for r in files.collect():
+        path = os.path.join(landing_dir, r.path)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as out:
+            out.write(bytes(r.content))
+        stamp = r.modification_time.timestamp()
+        os.utime(path, (stamp, stamp))
+    state, gold = os.path.join(scratch, "state"), os.path.join(scratch, "gold")
+    stream = ingest.landing_folder_stream(spark, landing_dir, max_files_per_trigger=1)
+    ingest.start_gold_stream(stream, state, gold, os.path.join(scratch, "ck")).awaitTermination()
+    want = gold_from_raw(csv_scan(files, COMPANIES).drop("file"), csv_scan(files, PARTNERS).drop("file"))
+    assert _bag(ingest.current_gold(spark, gold)) == _bag(want)
+    assert len(os.listdir(os.path.join(state, "companies"))) <= 2
+    assert len([v for v in os.listdir(os.path.join(gold, "final_result")) if v.startswith("_v")]) <= 2
