@@ -26,6 +26,9 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    # iterative operators checkpoint every round; let Spark delete the files
+    # of rounds nothing refers to any more
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

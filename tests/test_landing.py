@@ -111,3 +111,13 @@ def test_field_count_agrees_with_from_csv(spark, folder):
 ])
 def test_split_count_cases(line, fields):
     assert split_count(line) == fields
+
+
+def test_jvm_field_count_equals_reference_loop(spark, folder):
+    from cadastral.sources.fields import count_fields
+    files = read(spark, folder, "landed_files")
+    lines = landing.file_lines(landing.routed_files(files).select("path", "table", "content"))
+    cases = spark.createDataFrame([(c,) for c in ['"8";"two;three', 'a"b;c', '"x";"a ""x;y"" b"', ";", '"";""',
+                                                  '"\\\\";x', '"a\\', '"7";"ends\\";"z"']], "line string")
+    rows = lines.select("line").unionByName(cases).select("line", count_fields(F.col("line")).alias("n")).collect()
+    assert all(r.n == split_count(r.line) for r in rows)
