@@ -76,6 +76,11 @@ def foreign_partner_flag(spark, folder):
     return indicators.foreign_partner_flag(*_silver(spark, folder))
 
 
+def gold_rows(spark, folder):
+    """The indicator rows computed straight from the raw tables (lazy, nothing stored)."""
+    return _gold(spark, folder)
+
+
 def gold_indicators(spark, folder):
     """The indicator job as it runs in production: refine the raw tables into
     stored refined tables, build gold from those, store it as
