@@ -25,6 +25,7 @@ from cadastral.sources import landing
 from cadastral.sources.tables import table_overwrite, table_scan
 
 from cadastral.functions.sql import decimal_comma_sql, foreign_sql, lenient_int_sql
+from cadastral.schemas import COMPANIES, DISCOVERY_SUFFIXES, PARTNERS
 
 EMBEDDED_JDBC_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
@@ -57,22 +58,27 @@ def _archives(spark, folder):
 # ---- refined and indicator layers -------------------------------------------
 
 def silver_companies_query(spark, folder):
+    """Refined companies: six columns under business names, codes and capital read as numbers."""
     return _silver(spark, folder)[0]
 
 
 def silver_partners_query(spark, folder):
+    """Refined partners: the first five columns under business names, as text."""
     return _silver(spark, folder)[1]
 
 
 def company_partner_join(spark, folder):
+    """Every refined company row paired with every refined partner row of the same key."""
     return indicators.company_partner_join(*_silver(spark, folder))
 
 
 def partner_count(spark, folder):
+    """Joined company-partner pairs per company key and size code."""
     return indicators.partner_count(*_silver(spark, folder))
 
 
 def foreign_partner_flag(spark, folder):
+    """Whether any joined partner is foreign, per company key and size code."""
     return indicators.foreign_partner_flag(*_silver(spark, folder))
 
 
@@ -94,18 +100,22 @@ def gold_indicators(spark, folder):
 
 
 def view_with_partners(spark, folder):
+    """Gold rows of companies with at least one partner (all of them)."""
     return indicators.view_with_partners(_gold(spark, folder))
 
 
 def view_foreign_partner(spark, folder):
+    """Gold rows of companies with a foreign partner."""
     return indicators.view_foreign_partner(_gold(spark, folder))
 
 
 def view_target(spark, folder):
+    """Gold rows of target companies (size 03, more than one partner)."""
     return indicators.view_target(_gold(spark, folder))
 
 
 def view_target_foreign(spark, folder):
+    """Gold rows of target companies that also have a foreign partner."""
     return indicators.view_target_foreign(_gold(spark, folder))
 
 
@@ -121,22 +131,27 @@ def view_counts(spark, folder, show: bool = True):
 
 
 def preview(spark, folder, n: int = 5):
+    """A repeatable preview of the first ``n`` gold rows."""
     return reports.preview(_gold(spark, folder), n)
 
 
 def top_companies_by_partners(spark, folder, k: int = 20):
+    """The ``k`` gold rows with the most partners, ranked."""
     return reports.top_companies_by_partners(_gold(spark, folder), k)
 
 
 def partner_count_distribution(spark, folder):
+    """How many gold rows have each partner count."""
     return reports.partner_count_distribution(_gold(spark, folder))
 
 
 def gold_duplicate_keys(spark, folder):
+    """Company keys on more than one gold row (conflicting size codes)."""
     return quality.gold_duplicate_keys(_gold(spark, folder))
 
 
 def size_summary(spark, folder):
+    """Company rows, gold groups, foreign groups and target groups per raw size code."""
     e, _ = _raw(spark, folder)
     return reports.size_summary(e, indicators.indicator_groups(*_silver(spark, folder)))
 
@@ -188,137 +203,170 @@ def numeric_code_equals(spark, folder):
 # ---- profiles, audits and sketches -------------------------------------------
 
 def partner_type_counts(spark, folder):
+    """Partner rows and companies per lenient partner-type reading."""
     return profiles.partner_type_counts(_raw(spark, folder)[1])
 
 
 def partner_role_counts(spark, folder):
+    """Partner rows per raw role code."""
     return profiles.partner_role_counts(_raw(spark, folder)[1])
 
 
 def foreign_partner_countries(spark, folder):
+    """Foreign partner rows and their companies per country code."""
     return profiles.foreign_partner_countries(_raw(spark, folder)[1])
 
 
 def partner_entries_by_year(spark, folder):
+    """Partner rows per year of joining (invalid dates under NULL)."""
     return profiles.partner_entries_by_year(_raw(spark, folder)[1])
 
 
 def age_band_counts(spark, folder):
+    """Partner rows per age band and partner type."""
     return profiles.age_band_counts(_raw(spark, folder)[1])
 
 
 def representative_counts(spark, folder):
+    """Rows naming a legal representative, per representative role."""
     return profiles.representative_counts(_raw(spark, folder)[1])
 
 
 def capital_by_size(spark, folder):
+    """Share capital per size code: rows, usable values, total and maximum."""
     return profiles.capital_by_size(_silver(spark, folder)[0])
 
 
 def legal_form_summary(spark, folder):
+    """Rows, distinct keys and total capital per legal-form code."""
     return profiles.legal_form_summary(_silver(spark, folder)[0])
 
 
 def companies_without_partners(spark, folder):
+    """Company keys no partner row refers to."""
     return quality.companies_without_partners(*_raw(spark, folder))
 
 
 def orphan_partners(spark, folder):
+    """Partner rows whose key matches no company, per key."""
     return quality.orphan_partners(*_raw(spark, folder))
 
 
 def duplicate_company_rows(spark, folder):
+    """Company rows delivered more than once."""
     return quality.duplicate_company_rows(_raw(spark, folder)[0])
 
 
 def duplicate_partner_rows(spark, folder):
+    """Partner rows delivered more than once."""
     return quality.duplicate_partner_rows(_raw(spark, folder)[1])
 
 
 def conflicting_company_sizes(spark, folder):
+    """Company keys listed with more than one size code."""
     return quality.conflicting_company_sizes(_raw(spark, folder)[0])
 
 
 def key_format_audit(spark, folder):
+    """Keys of either raw table that are not exactly eight digits."""
     return quality.key_format_audit(*_raw(spark, folder))
 
 
 def cast_loss_report(spark, folder):
+    """Company values present as text but lost when read as numbers."""
     return quality.cast_loss_report(_raw(spark, folder)[0])
 
 
 def column_null_profile(spark, folder):
+    """Nulls, blanks and distinct values of every raw column."""
     return quality.column_null_profile(*_raw(spark, folder))
 
 
 def invalid_entry_dates(spark, folder):
+    """Partner joining dates that are not real YYYYMMDD dates."""
     return quality.invalid_entry_dates(_raw(spark, folder)[1])
 
 
 def approx_column_distincts(spark, folder):
+    """Estimated distinct values of every raw column."""
     return sketches.approx_column_distincts(*_raw(spark, folder))
 
 
 def approx_distinct_partners_by_size(spark, folder):
+    """Estimated distinct persons among joined partners per size code."""
     return sketches.approx_distinct_partners_by_size(*_silver(spark, folder))
 
 
 def approx_capital_quantiles(spark, folder):
+    """Approximate capital quantiles per size code."""
     return sketches.approx_capital_quantiles(_silver(spark, folder)[0])
 
 
 def frequent_partner_names(spark, folder, phi: float = 0.0005):
+    """Partner names in at least a share ``phi`` of all partner rows."""
     return sketches.frequent_partner_names(_raw(spark, folder)[1], phi)
 
 
 def partner_tenure_by_size(spark, folder):
+    """Approximate years since joining of partners, per company size code."""
     e, s = _raw(spark, folder)
     return sketches.partner_tenure_by_size(silver_companies(e), s)
 
 
 def sampled_companies(spark, folder, fraction: float = 0.01, seed: int = 42):
+    """A repeatable Bernoulli sample of raw company rows."""
     return sketches.sampled_companies(_raw(spark, folder)[0], fraction, seed)
 
 
 def size_code_imputation(spark, folder):
+    """Companies with missing or '00' size codes filled in by the size model."""
     return impute_size_codes(_silver(spark, folder)[0])
 
 
 def imputation_holdout_accuracy(spark, folder):
+    """Accuracy of the size model on held-out companies with known size."""
     return holdout(_silver(spark, folder)[0])
 
 
 def ownership_depth_distribution(spark, folder):
+    """Owned companies per distance below their nearest ultimate owner."""
     return ownership.ownership_depth_distribution(ultimate_owners(spark, folder))
 
 
 def partner_portfolio(spark, folder):
+    """Persons who are partners in two or more companies."""
     return people.partner_portfolio(_silver(spark, folder)[1])
 
 
 def company_interlocks(spark, folder):
+    """Company pairs sharing persons as partners."""
     return people.company_interlocks(_silver(spark, folder)[1])
 
 
 def corporate_ownership_edges(spark, folder):
+    """Owner-to-owned company edges read off legal-entity partners."""
     return ownership.corporate_ownership_edges(_raw(spark, folder)[1])
 
 
 def ownership_groups(spark, folder):
+    """Corporate groups: connected components of the ownership graph."""
     return ownership.ownership_groups(corporate_ownership_edges(spark, folder))
 
 
 def ultimate_owners(spark, folder):
+    """Top-level owners reaching each owned company, with chain length."""
     return ownership.ultimate_owners(corporate_ownership_edges(spark, folder))
 
 
 def ownership_cycles(spark, folder):
+    """Companies that own themselves through a chain of ownership."""
     return ownership.ownership_cycles(corporate_ownership_edges(spark, folder))
 
 
 # ---- landing folder and archives ---------------------------------------------
 
-_DISCOVERED_SQL = "(path NOT LIKE '%/%' AND (suffix(path, '.CSV') OR suffix(path, '.SOCIOCSV') OR suffix(path, '.EMPRECSV')))"
+_DISCOVERED_SQL = ("(path NOT LIKE '%/%' AND ("
+                   + " OR ".join(f"suffix(path, '{x}')" for x in DISCOVERY_SUFFIXES) + "))")
 _ROUTE_SQL = "(CASE WHEN upper(path) LIKE '%SOCIO%' THEN 'socios' WHEN upper(path) LIKE '%EMPRE%' THEN 'empresas' END)"
 
 LANDED_FILE_SCAN_SQL = f"SELECT path AS file FROM landed_files WHERE {_DISCOVERED_SQL}"
@@ -339,45 +387,52 @@ SELECT CAST(timezone('UTC', modification_time) AS DATE) AS day, count(*) AS file
 FROM landed_files GROUP BY 1
 """
 
-TABLE_PROFILE_SQL = """
-SELECT 'empresas' AS "table", count(*) AS row_count,
-  'cnpj_basico:string,razao_social_nome_empresarial:string,natureza_juridica:string,qualificacao_do_responsavel:string,capital_social_da_empresa:string,porte_da_empresa:string,ente_federativo_responsavel:string' AS schema
-FROM empresas
-UNION ALL SELECT 'socios', count(*),
-  'cnpj_basico:string,identificador_de_socio:string,nome_do_socio_ou_razao_social:string,cnpj_cpf_do_socio:string,qualificacao_do_socio:string,data_de_entrada_sociedade:string,pais:string,representante_legal:string,nome_do_representante:string,qualificacao_representante_legal:string,faixa_etaria:string'
-FROM socios
-UNION ALL SELECT 'landed_files', count(*), 'path:string,modification_time:timestamp,length:bigint,content:binary' FROM landed_files
-UNION ALL SELECT 'archives', count(*), 'path:string,modification_time:timestamp,length:bigint,content:binary' FROM archives
+_COMPANY_SCHEMA = ",".join(f"{c}:string" for c in COMPANIES.columns)
+_PARTNER_SCHEMA = ",".join(f"{c}:string" for c in PARTNERS.columns)
+_FILES_SCHEMA = "path:string,modification_time:timestamp,length:bigint,content:binary"
+
+TABLE_PROFILE_SQL = f"""
+SELECT 'empresas' AS "table", count(*) AS row_count, '{_COMPANY_SCHEMA}' AS schema FROM empresas
+UNION ALL SELECT 'socios', count(*), '{_PARTNER_SCHEMA}' FROM socios
+UNION ALL SELECT 'landed_files', count(*), '{_FILES_SCHEMA}' FROM landed_files
+UNION ALL SELECT 'archives', count(*), '{_FILES_SCHEMA}' FROM archives
 """
 
 
 def landed_file_scan(spark, folder):
+    """Landed files the raw load discovers; fails when there are none."""
     files = _files(spark, folder)
     landing.require_discovered(files)
     return landing.landed_file_scan(files)
 
 
 def route_files(spark, folder):
+    """Discovered landed files with the raw table each belongs to."""
     return landing.route_files(_files(spark, folder))
 
 
 def csv_scan_companies(spark, folder):
+    """Raw company rows parsed from the landed company files."""
     return landing.csv_scan_companies(_files(spark, folder))
 
 
 def csv_scan_partners(spark, folder):
+    """Raw partner rows parsed from the landed partner files."""
     return landing.csv_scan_partners(_files(spark, folder))
 
 
 def malformed_landed_lines(spark, folder):
+    """Lines of routed landed files with the wrong number of fields."""
     return landing.field_count_mismatches(_files(spark, folder))
 
 
 def skipped_landing_names(spark, folder):
+    """Landed files and archive members the raw load never reads, with the reason."""
     return jobs.skipped_landing_names(_files(spark, folder), _archives(spark, folder))
 
 
 def landing_snapshot_inventory(spark, folder):
+    """Landed files per snapshot date token: count, bytes, first and last arrival."""
     from cadastral.functions import snapshot_token
     files = _files(spark, folder)
     return files.groupBy(snapshot_token("path").alias("snapshot")).agg(
@@ -386,18 +441,22 @@ def landing_snapshot_inventory(spark, folder):
 
 
 def zip_scan(spark, folder):
+    """Text lines of the selected members of every readable archive."""
     return zips.zip_scan(_archives(spark, folder))
 
 
 def zip_member_filter(spark, folder):
+    """Every member of every readable archive, and whether it is extracted."""
     return zips.zip_member_filter(_archives(spark, folder))
 
 
 def zip_manifest(spark, folder):
+    """Selected members per archive, or an error row for an unreadable archive."""
     return zips.zip_manifest(_archives(spark, folder))
 
 
 def table_profile(spark, folder):
+    """Row count and schema of each raw input table."""
     return reports.table_profile({name: read_snapshot_table(spark, folder, name)
                                   for name in ("empresas", "socios", "landed_files", "archives")})
 
@@ -438,11 +497,13 @@ def bronze_load(spark, folder, show: bool = True):
 
 
 def silver_refine(spark, folder):
+    """Write both refined tables; returns their row counts."""
     e, s = _raw(spark, folder)
     return jobs.silver_write(silver_companies(e), silver_partners(s), scratch_path(spark, "silver"))
 
 
 def table_overwrite_query(spark, folder):
+    """Write the raw companies twice to a versioned table and read it back."""
     e, _ = _raw(spark, folder)
     path = scratch_path(spark, "table") + "/empresas"
     table_overwrite(e, path)
@@ -488,12 +549,14 @@ def jdbc_url(spark) -> tuple[str, dict[str, str]]:
 
 
 def jdbc_export_gold(spark, folder):
+    """Export gold to a database table and read it back."""
     url, props = jdbc_url(spark)
     _, exported = jobs.export_gold(_gold(spark, folder), url, properties=props)
     return exported
 
 
 def end_to_end_run(spark, folder, skip_corrupt: bool = True):
+    """Archives and landed files through every layer to a database table."""
     url, props = jdbc_url(spark)
     result = jobs.end_to_end_run(_archives(spark, folder), _files(spark, folder),
                                  scratch_path(spark, "run"), url, props, skip_corrupt=skip_corrupt)
@@ -502,6 +565,7 @@ def end_to_end_run(spark, folder, skip_corrupt: bool = True):
 
 
 def gold_all_sources(spark, folder):
+    """Gold over the raw tables, the landed files and the archives together."""
     e, s = _raw(spark, folder)
     companies, partners = jobs.all_sources(e, s, _files(spark, folder), _archives(spark, folder))
     return indicators.gold_indicators(silver_companies(companies), silver_partners(partners))
