@@ -101,3 +101,22 @@ def test_dates_keys_names_tokens(spark):
     paths = ["K3241.K03200Y0000.D50614.EMPRECSV", "sub/x.d50510.SOCIOCSV", "LAYOUT_00.CSV", "a.D5061.b"]
     df = spark.createDataFrame([(p,) for p in paths], "p string")
     assert [r.v for r in df.select(snapshot_token("p").alias("v")).collect()] == ["D50614", "D50510", None, None]
+
+
+@settings(max_examples=1, deadline=None)
+@given(st.lists(st.text(alphabet=" \t\n+-.0123456789xe,", max_size=10), min_size=300, max_size=300))
+def test_lenient_readings_match_spark_non_ansi_casts(spark, values):
+    """The readings equal Spark's lenient (non-ANSI) casts, which they
+    reproduce without depending on the session's ANSI setting."""
+    from pyspark.sql import functions as F
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([(v,) for v in values], "raw string")
+        rows = df.select(lenient_int("raw").alias("a"), F.col("raw").cast("int").alias("b"),
+                         decimal_comma("raw").alias("c"),
+                         F.regexp_replace("raw", ",", ".").cast("double").alias("d")).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    for v, r in zip(values, rows):
+        assert r.a == r.b, (v, r.a, r.b)
+        assert r.c == r.d or (r.c != r.c and r.d != r.d), (v, r.c, r.d)
