@@ -39,21 +39,33 @@ def _features(companies: DataFrame) -> DataFrame:
     return companies.withColumn("capital_band", capital_band())
 
 
+FEATURES = ("natureza_juridica", "qualificacao_responsavel", "capital_band")
+
+
+def _grouping_id(keys: tuple[str, ...]) -> int:
+    """``grouping_id()`` of a grouping set over ``FEATURES + (cod_porte,)``:
+    one bit per column left out, the first column the most significant."""
+    cols = FEATURES + ("cod_porte",)
+    return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys and c != "cod_porte")
+
+
 def fit_size_model(companies: DataFrame, min_support: int = MIN_SUPPORT) -> list[DataFrame]:
     """Per back-off level, the most frequent known size per feature cell
-    (cells with fewer than ``min_support`` known rows are left out)."""
+    (cells with fewer than ``min_support`` known rows are left out).
+
+    All levels are counted in one scan: the levels are grouping sets of one
+    aggregation, told apart by ``grouping_id()``."""
     known = _features(companies).where(F.col("cod_porte").isin(*KNOWN_SIZES))
-    tables = []
-    for i, keys in enumerate(LEVELS):
-        counts = known.groupBy(*keys, "cod_porte").agg(F.count(F.lit(1)).alias("n"))
-        # most frequent code per cell; among equally frequent codes the smallest
-        rank = F.struct(F.col("n"), F.lit(100) - F.col("cod_porte").try_cast("int"))
-        best = (counts.groupBy(*keys)
-                .agg(F.max_by("cod_porte", rank).alias(f"guess{i}"), F.sum("n").alias("support"))
-                .where(F.col("support") >= min_support)
-                .select(*keys, f"guess{i}"))
-        tables.append(best)
-    return tables
+    sets = [[*keys, "cod_porte"] for keys in LEVELS]
+    counts = known.groupingSets(sets, *FEATURES, "cod_porte").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+    # most frequent code per cell; among equally frequent codes the smallest
+    rank = F.struct(F.col("n"), F.lit(100) - F.col("cod_porte").try_cast("int"))
+    best = (counts.groupBy("gid", *FEATURES)
+            .agg(F.max_by("cod_porte", rank).alias("guess"), F.sum("n").alias("support"))
+            .where(F.col("support") >= min_support))
+    return [best.where(F.col("gid") == _grouping_id(keys)).select(*keys, F.col("guess").alias(f"guess{i}"))
+            for i, keys in enumerate(LEVELS)]
 
 
 def overall_size(companies: DataFrame) -> str | None:

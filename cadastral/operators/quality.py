@@ -122,13 +122,17 @@ TYPED_COMPANY_COLUMNS = (
 
 def cast_loss_report(empresas: DataFrame) -> DataFrame:
     """Per typed refined column: ``lost_rows`` (raw text present, reading
-    NULL) and ``lost_values`` (distinct such texts).  Three rows."""
-    parts = []
-    for name, raw, reader in TYPED_COMPANY_COLUMNS:
-        lost = empresas.where(F.col(raw).isNotNull() & reader(raw).isNull())
-        per_value = lost.groupBy(F.col(raw).alias("raw")).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(per_value.select(F.lit(name).alias("column"), "_n", "raw"))
-    found = reduce(DataFrame.unionByName, parts).groupBy("column").agg(
+    NULL) and ``lost_values`` (distinct such texts).  Three rows.
+
+    One scan: each row becomes up to three ``(column, raw)`` entries for the
+    values its readings lose, counted per value and then per column."""
+    lost = F.array(*[
+        F.when(F.col(raw).isNotNull() & reader(raw).isNull(),
+               F.struct(F.lit(name).alias("column"), F.col(raw).alias("raw")))
+        for name, raw, reader in TYPED_COMPANY_COLUMNS])
+    entries = empresas.select(F.explode(F.filter(lost, lambda x: x.isNotNull())).alias("e")).select("e.*")
+    per_value = entries.groupBy("column", "raw").agg(F.count(F.lit(1)).alias("_n"))
+    found = per_value.groupBy("column").agg(
         F.sum("_n").cast("bigint").alias("lost_rows"), F.count("raw").alias("lost_values"))
     spark = empresas.sparkSession
     names = spark.createDataFrame([(n,) for n, _, _ in TYPED_COMPANY_COLUMNS], "column string")
