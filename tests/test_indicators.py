@@ -93,3 +93,13 @@ def test_preview_and_top(spark, sf001):
     rows.sort(key=lambda r: (-r[1], r[0], not r[3], not r[2]))
     assert [tuple(r)[1:] for r in top] == rows[:7]
     assert [r["rank"] for r in top] == list(range(1, 8))
+
+
+def test_salted_join_equals_plain_join(spark, sf001):
+    c, p = silver_companies(read(spark, sf001, "empresas")), silver_partners(read(spark, sf001, "socios"))
+    plain = indicators.company_partner_join(c, p)
+    salted = indicators.company_partner_join(c, p, hot_key_rows=50)
+    assert salted.columns == plain.columns
+    assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in plain.collect())
+    plan = salted._jdf.queryExecution().analyzed().toString()
+    assert "_salt" in plan
