@@ -107,3 +107,18 @@ def test_folder_load_equals_table_load(spark, odd, scratch):
         assert _bag(from_folder.skipped) == _bag(from_table.skipped)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_versions_are_hidden_from_plain_reads(spark, sf001, scratch):
+    from cadastral.sources.tables import current_version
+    e = read(spark, sf001, "empresas")
+    path = os.path.join(scratch, "t")
+    first = table_overwrite(e.limit(3), path)
+    second = table_overwrite(e.limit(5), path)
+    assert current_version(spark, path) == second != first
+    # version folders start with '_', so a plain scan of the table folder sees no data files
+    with pytest.raises(Exception):
+        spark.read.parquet(path).count()
+    plain = os.path.join(scratch, "plain")
+    e.limit(4).write.parquet(plain)
+    assert table_scan(spark, plain).count() == 4
