@@ -256,7 +256,7 @@ def end_to_end_run(archives: DataFrame, landed: DataFrame, root_dir: str, jdbc_u
     if bad and not skip_corrupt:
         raise CorruptArchives("unreadable archives: " + ", ".join(r.archive for r in bad))
     members = (read_landing_folder(spark, landing) if extracted.where(F.col("member").isNotNull()).take(1)
-               else landed.limit(0))
+               else landed.where(F.lit(False)))
     files = landed.select("path", "modification_time", "length", "content").unionByName(members)
     bronze = bronze_job(files, f"{root_dir}/bronze", fmt)
     silver = silver_job(spark, f"{root_dir}/bronze", f"{root_dir}/silver", fmt)
