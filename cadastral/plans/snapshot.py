@@ -333,6 +333,12 @@ def ownership_depth_distribution(spark, folder):
     return ownership.ownership_depth_distribution(ultimate_owners(spark, folder))
 
 
+def ownership_group_profile(spark, folder):
+    """Members, registered members, total capital and foreign-partnered members per corporate group."""
+    c, p = _silver(spark, folder)
+    return ownership.ownership_group_profile(ownership_groups(spark, folder), c, p)
+
+
 def partner_portfolio(spark, folder):
     """Persons who are partners in two or more companies."""
     return people.partner_portfolio(_silver(spark, folder)[1])

@@ -132,3 +132,31 @@ def test_depth_distribution_brute_force(spark, data_root):
     got = {r.levels: r.companies for r in
            ownership.ownership_depth_distribution(ownership.ultimate_owners(_edges_df(spark, pairs))).collect()}
     assert got == dict(want)
+
+
+def test_group_profile_brute_force(spark, data_root):
+    import math
+    import os
+    from cadastral.operators.refine import silver_companies
+    from tests.test_functions import _reference_lenient
+    folder = os.path.join(data_root, "odd")
+    companies, partners = silver_companies(read(spark, folder, "empresas")), silver_partners(read(spark, folder, "socios"))
+    groups = ownership.ownership_groups(ownership.corporate_ownership_edges(read(spark, folder, "socios")))
+    got = {r.group_id: (r.members, r.registered_members, r.capital_total, r.foreign_members)
+           for r in ownership.ownership_group_profile(groups, companies, partners).collect()}
+    capital, registered, foreign = defaultdict(float), set(), set()
+    for r in companies.where("cnpj IS NOT NULL").collect():
+        registered.add(r.cnpj)
+        if r.capital_social is not None and math.isfinite(r.capital_social):
+            capital[r.cnpj] += r.capital_social
+    for r in partners.where("cnpj IS NOT NULL").collect():
+        if _reference_lenient(r.tipo_socio) == 3:
+            foreign.add(r.cnpj)
+    members = defaultdict(list)
+    for r in groups.collect():
+        members[r.group_id].append(r.cnpj)
+    for gid, keys in members.items():
+        m, reg, cap, fm = got[gid]
+        assert (m, reg, fm) == (len(keys), sum(k in registered for k in keys), sum(k in foreign for k in keys))
+        want = sum(capital[k] for k in keys if k in capital)
+        assert (cap is None and not any(k in capital for k in keys)) or abs((cap or 0) - want) < 1e-6 * max(1, abs(want))
