@@ -12,25 +12,18 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-import re
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 from cadastral.llm.frames import map_rows
+from cadastral.llm.parts import SPACE, cut, lay_out
 
-# White space as Unicode defines it, which is what the vocabularies were made with.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
-          rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-# A word always begins at a space that something visible follows.
-_CUT = re.compile(f" (?=[^{_SPACE}])")
-_NO_CUT = re.compile(f" (?![^{_SPACE}])")
-
+          rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 _WORDS_PER_QUERY = 20_000  # each leaves some 50 rows of intermediate states
 _LONG = 256  # bytes; longer words would take a round per merge, so they use a queue
 
@@ -145,35 +138,11 @@ class Encoder:
 
     def encode(self, texts: pa.StringArray) -> tuple[pa.BinaryArray, pa.BinaryArray]:
         """For each text its ids as little-endian 32-bit integers, and those ids decoded."""
-        parts, starts = _parts(texts)
-        coded = parts.dictionary_encode()
-        names = coded.dictionary.to_pylist()
-        codes = coded.indices.to_numpy().astype("i8")
-        codes[starts[:-1]] += len(names)  # a text's first part has no space in front of it
-        used, codes = np.unique(codes, return_inverse=True)
-        words = [self.words.findall(" " + names[code] if code < len(names) else names[code - len(names)])
-                 for code in used.tolist()]
+        parts, codes, starts = cut(texts)
+        words = [self.words.findall(part) for part in parts]
         self.learn({word for part in words for word in part})
-
-        def joined(which: int) -> pa.BinaryArray:
-            blobs = pa.array([b"".join([self.known[word][which] for word in part]) for part in words], pa.binary())
-            laid = blobs.take(pa.array(codes))  # the parts' bytes, text after text
-            ends = np.frombuffer(laid.buffers()[1], "i4")[starts]
-            return pa.BinaryArray.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), laid.buffers()[2]])
-
-        return joined(0), joined(1)
-
-
-def _parts(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """The texts cut before spaces where a word surely begins, end to end, and where each text starts."""
-    lists = pc.split_pattern(texts, " ")
-    uneven = [i for i, text in enumerate(texts.to_pylist()) if _NO_CUT.search(text)]
-    if uneven:
-        own = pa.array([_CUT.split(texts[i].as_py()) for i in uneven], pa.list_(pa.string()))
-        order = np.arange(len(texts))
-        order[uneven] = len(texts) + np.arange(len(uneven))
-        lists = pa.concat_arrays([lists.cast(own.type), own]).take(pa.array(order))
-    return lists.flatten(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        return tuple(lay_out([b"".join([self.known[word][which] for word in part]) for part in words], codes, starts)
+                     for which in (0, 1))
 
 
 def byte_pairs(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

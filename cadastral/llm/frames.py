@@ -30,19 +30,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str,
-             rows: int = 256) -> DataFrame:
-    """Apply ``function`` to slices of at most ``rows`` rows on the executors.
+             rows: int = 256, size: int = 32 << 20) -> DataFrame:
+    """Apply ``function`` to slices of at most ``rows`` rows and ``size`` bytes on the executors.
 
     ``function`` takes a record batch and returns a dict of equally long
     columns that match ``schema`` (``"name type, name type"``).  Small slices
-    keep the memory of a worker bounded by a few texts, not by a partition."""
+    keep the memory of a worker bounded by a few texts, not by a partition.  Only
+    a single row may be larger than ``size``."""
     fields = [part.strip().split(" ", 1) for part in schema.split(", ")]
     arrow = pa.schema([(name, _ARROW[kind]) for name, kind in fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, rows):
-                columns = function(batch.slice(start, rows))
+            start = 0
+            while start < batch.num_rows:
+                part = batch.slice(start, rows)
+                while part.num_rows > 1 and part.nbytes > size:
+                    part = part.slice(0, part.num_rows // 2)
+                start += part.num_rows
+                columns = function(part)
                 out = pa.RecordBatch.from_arrays(
                     [pa.array(columns[field.name], field.type) for field in arrow], schema=arrow)
                 if out.num_rows:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastral.llm import byte_pairs, line_quality, mixing, near_duplicates, secret_scan
+from cadastral.llm import (byte_pairs, disclosure, line_quality, mixing, near_duplicates, nearest, page_text,
+                           repeated_passages, secret_scan, token_files)
 from cadastral.llm.frames import table
+from cadastral.session import scratch_path
 
 # Languages by their share of the training mix; others weigh 1 like the rarest here.
 LANGUAGE_WEIGHTS = {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 2.0}
@@ -49,3 +51,33 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return byte_pairs.byte_pairs(table(spark, folder, "documents"), ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and the terms that reveal it."""
+    return disclosure.disclosure_scan(table(spark, folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches for every hundredth embedding among all others."""
+    return nearest.nearest(table(spark, folder, "embeddings"), is_query=F.col("vec_id") % 100 == 0, k=10)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page and its length."""
+    return page_text.page_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum in compressed token files, as read back from them."""
+    with open(byte_pairs.vocabulary_path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = scratch_path(spark, "token-files")
+    token_files.write_tokens(table(spark, folder, "documents"), tokenizer, path, end_id=2)
+    return token_files.read_tokens(spark, path).drop("ids")
+
+
+def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte passages that earlier documents have."""
+    return (repeated_passages.remove_repeated_passages(table(spark, folder, "documents"), length=50)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
