@@ -27,7 +27,7 @@ from cadastral.llm.windows import Windows
 
 _GRAIN = 20  # bytes of an anchor
 _ROWS = 1024  # documents read at a time
-_BYTES = 3 << 20  # and bytes, of which each takes some 80 in memory
+_BYTES = 2 << 20  # and bytes, of which each takes some 80 in memory
 _SHARE = 32 << 20  # bytes of text whose suffixes one task indexes
 _LAST = (1 << 63) - 1  # stands for a missing id
 
@@ -95,37 +95,47 @@ def _by_document(marks: Marks) -> dict[int, bytes]:
     return {int(docs[start]): prints[start:end].tobytes() for start, end in zip(cuts, [*cuts[1:], len(docs)])}
 
 
-def _index(batches: DataFrame, unpack: Callable, rows: int, contested: bool = False) -> DataFrame:
+def _index(batches: DataFrame, unpack: Callable, tasks: int, rows: int, contested: bool = False) -> DataFrame:
     """``(key, late, open)``: by document, suffixes that an earlier one has, and contested ones.
 
     Each partition of ``batches`` gets all suffixes with the anchors it is
     responsible for, ``rows`` batches at a time, and keeps one family of levels.
-    Rows that already name a document pass through."""
-    schema = pa.schema([("key", pa.int64()), ("late", pa.binary()), ("open", pa.binary())])
-
+    Its finds travel packed to the partitions that put them together by document."""
     def run(sent: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family = SuffixLevels()
 
-        def out(marks: Marks, name: str) -> pa.RecordBatch:
-            found = _by_document(marks)
-            columns = dict.fromkeys(("late", "open"), [None] * len(found)) | {name: list(found.values())}
-            return pa.RecordBatch.from_pydict({"key": list(found), **columns}, schema=schema)
+        def out(marks: Marks, kind: str) -> pa.RecordBatch:
+            split = list(_split(marks[0] % tasks))
+            return pa.RecordBatch.from_pydict({
+                "part": pa.array([part for part, _ in split], pa.int64()), "kind": pa.array([kind] * len(split), pa.string()),
+                "keys": pa.array([_planes(marks[0][at]) for _, at in split], pa.binary()),
+                "prints": pa.array([marks[1][at].tobytes() for _, at in split], pa.binary())})
 
         for batch in sent:
             for start in range(0, batch.num_rows, rows):
                 part = batch.slice(start, rows).to_pylist()
-                done = [row for row in part if row["late"] is not None]
-                yield pa.RecordBatch.from_pydict({"key": [row["key"] for row in done], "open": [None] * len(done),
-                                                  "late": [row["late"] for row in done]}, schema=schema)
+                for row in part:
+                    if row["late"] is not None:  # found before it came here
+                        yield out((_from_planes(row["keys"], "i8"), np.frombuffer(row["late"], "u8")), "late")
                 part = [row for row in part if row["late"] is None]
                 if part:
                     yield out(family.add(*unpack(part)), "late")
         if contested:
             yield out(family.contested(), "open")
 
-    found = batches.mapInArrow(run, "key long, late binary, open binary")
-    return stored(found.groupBy("key").agg(F.collect_list("late").alias("late"), F.collect_list("open").alias("open")),
-                  "repeats")
+    def gather(sent: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {kind: [(np.zeros(0, "i8"), np.zeros(0, "u8"))] for kind in ("late", "open")}
+        for batch in sent:
+            for row in batch.to_pylist():
+                found[row["kind"]].append((_from_planes(row["keys"], "i8"), np.frombuffer(row["prints"], "u8")))
+        late, still_open = (_by_document(tuple(map(np.concatenate, zip(*marks)))) for marks in found.values())
+        keys = sorted(late.keys() | still_open.keys())
+        yield pa.RecordBatch.from_pydict({"key": pa.array(keys, pa.int64()),
+                                          "late": pa.array(map(late.get, keys), pa.binary()),
+                                          "open": pa.array(map(still_open.get, keys), pa.binary())})
+
+    found = batches.mapInArrow(run, "part long, kind string, keys binary, prints binary")
+    return stored(found.repartition(tasks, "part").mapInArrow(gather, "key long, late binary, open binary"), "repeats")
 
 
 def _split(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -140,8 +150,8 @@ def _texts(rows) -> list[bytes]:
 
 
 def _marks(rows, name: str) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprints in a column of lists of binaries, and the row each belongs to."""
-    joined = [b"".join(parts or ()) for parts in rows.column(name).to_pylist()]
+    """The fingerprints in a column of binaries, and the row each belongs to."""
+    joined = [data or b"" for data in rows.column(name).to_pylist()]
     return np.frombuffer(b"".join(joined), "u8"), np.repeat(np.arange(len(joined)), [len(part) // 8 for part in joined])
 
 
@@ -169,7 +179,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(_LAST)).alias("key"))
     tasks = ceil((docs.agg(F.sum(F.octet_length("text")).alias("size")).first().size or 1) / _SHARE)
     shards = np.uint64(16 * tasks)
-    names = ("shard", "key", "late", "prints", "anchors", "keys")
+    names = ("shard", "late", "prints", "anchors", "keys")
 
     def runs(rows) -> dict:
         windows = Windows(_texts(rows), length, _GRAIN)
@@ -181,19 +191,19 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         new[1:] = prints[order[1:]] != prints[order[:-1]]
         late = order[keys[order] > keys[order[np.flatnonzero(new)]][np.cumsum(new) - 1]]
         order = order[new]
-        packed = [(shard, None, None, *(_planes(part[order[at]]) for part in (prints, anchors, keys)))
+        packed = [(shard, None, *(_planes(part[order[at]]) for part in (prints, anchors, keys)))
                   for shard, at in _split((anchors[order] % shards).astype("i8"))]
-        packed += [(key % int(shards), key, data, None, None, None)
-                   for key, data in _by_document((keys[late], prints[late])).items()]
+        if len(late):
+            packed.append((packed[0][0], prints[late].tobytes(), None, None, _planes(keys[late])))
         return {name: [row[i] for row in packed] for i, name in enumerate(names)}
 
     def unpack_runs(rows: list[dict]):
         return [np.concatenate([_from_planes(row[name], kind) for row in rows])
                 for name, kind in (("prints", "u8"), ("anchors", "u8"), ("keys", "i8"))]
 
-    sent = map_rows(keyed.select("key", "text"), runs, "shard long, key long, late binary, prints binary, "
-                                                       "anchors binary, keys binary", rows=_ROWS, size=_BYTES)
-    whole = _index(sent.repartition(tasks, "shard"), unpack_runs, rows=128, contested=True)
+    sent = map_rows(keyed.select("key", "text"), runs, "shard long, late binary, prints binary, anchors binary, "
+                                                       "keys binary", rows=_ROWS, size=_BYTES)
+    whole = _index(sent.repartition(tasks, "shard"), unpack_runs, tasks, rows=128, contested=True)
 
     def contexts(rows) -> dict:
         """The bytes under contested runs."""
@@ -204,7 +214,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         ends, data = starts + windows.run_sizes[chosen] + length - 1, windows.data.tobytes()
         split = list(_split((windows.anchors[windows.runs[chosen]] % shards).astype("i8")))
         return {"shard": [shard for shard, _ in split], "keys": [_planes(keys[at]) for _, at in split],
-                "late": [None] * len(split), "key": [None] * len(split),
+                "late": [None] * len(split),
                 "contexts": [[data[starts[i]:ends[i]] for i in at] for _, at in split]}
 
     def unpack_contexts(rows: list[dict]):
@@ -212,10 +222,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         keys = np.concatenate([_from_planes(row["keys"], "i8") for row in rows])
         return windows.prints(windows.at, length), windows.anchors, keys[windows.text]
 
-    disputed = keyed.select("key", "text").join(whole.where(F.size("open") > 0).select("key", "open"), "key")
-    sent = map_rows(disputed, contexts, "shard long, key long, late binary, keys binary, contexts array<binary>",
+    disputed = keyed.select("key", "text").join(whole.where("open IS NOT NULL").select("key", "open"), "key")
+    sent = map_rows(disputed, contexts, "shard long, late binary, keys binary, contexts array<binary>",
                     rows=_ROWS, size=_BYTES)
-    single = _index(sent.repartition(tasks, "shard"), unpack_contexts, rows=16)
+    single = _index(sent.repartition(tasks, "shard"), unpack_contexts, tasks, rows=16)
 
     def cut(rows) -> dict:
         windows = Windows(_texts(rows), length, _GRAIN)
