@@ -38,35 +38,18 @@ TARGET_SIZE = "03"
 TARGET_MIN_PARTNERS = 1
 
 
-# Partner rows per key above which a key's pairs are spread over several tasks.
-HOT_KEY_ROWS = 2_000_000
-
-
-def company_partner_join(companies: DataFrame, partners: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def company_partner_join(companies: DataFrame, partners: DataFrame) -> DataFrame:
     """Every pair of a refined company row and a refined partner row with the
     same non-null ``cnpj`` (exact string equality).  Repeats multiply.
 
-    The pairs of a key must all be produced, so a key holding a large share
-    of the partner rows would otherwise land in one task.  Keys with more
-    than ``hot_key_rows`` partner rows are found first (a per-key count,
-    partially aggregated; there are at most ``partner rows / hot_key_rows``
-    of them, so the list is small by construction).  Their partner rows are
-    spread over ``ceil(rows / hot_key_rows)`` salt buckets by row position,
-    which also splits runs of identical copies, and their company rows are
-    repeated once per bucket; every other key joins as usual."""
+    A key that holds a large share of the rows on either side, copies
+    included, is split over several tasks by adaptive execution, which reads
+    the sizes of the shuffled partitions."""
     c = companies.select("cnpj", "razao_social", "natureza_juridica",
                          "qualificacao_responsavel", "capital_social", "cod_porte")
     p = partners.select("cnpj", "tipo_socio", "nome_socio", "documento_socio",
                         "codigo_qualificacao_socio")
-    hot = (p.where(F.col("cnpj").isNotNull()).groupBy("cnpj").agg(F.count(F.lit(1)).alias("n"))
-           .where(F.col("n") > hot_key_rows).collect())
-    if not hot:
-        return c.join(p, "cnpj", "inner")
-    buckets = F.create_map(*[x for r in hot for x in (F.lit(r.cnpj), F.lit(-(-r.n // hot_key_rows)))])
-    nb = F.coalesce(F.element_at(buckets, F.col("cnpj")), F.lit(1))
-    p_salted = p.withColumn("_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), nb).cast("int"))
-    c_salted = c.withColumn("_salt", F.explode(F.sequence(F.lit(0), nb - 1)))
-    return c_salted.join(p_salted, ["cnpj", "_salt"], "inner").drop("_salt")
+    return c.join(p, "cnpj", "inner")
 
 
 def partner_stats_by_key(partners: DataFrame, foreign_type: int = FOREIGN_TYPE) -> DataFrame:

@@ -308,9 +308,16 @@ def frequent_partner_names(spark, folder, phi: float = 0.0005):
 
 
 def partner_tenure_by_size(spark, folder):
-    """Approximate years since joining of partners, per company size code."""
+    """Approximate years since joining of partners, per company size code.
+
+    Measured at the newest snapshot date in the landed files' names, whose
+    token holds the last digit of the year, the month and the day."""
+    from cadastral.functions import snapshot_token
+
     e, s = _raw(spark, folder)
-    return sketches.partner_tenure_by_size(silver_companies(e), s)
+    token = _files(spark, folder).agg(F.max(snapshot_token("path"))).first()[0]
+    as_of = f"202{token[1]}-{token[2:4]}-{token[4:6]}" if token else None
+    return sketches.partner_tenure_by_size(silver_companies(e), s, as_of)
 
 
 def sampled_companies(spark, folder, fraction: float = 0.01, seed: int = 42):

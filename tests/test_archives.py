@@ -101,3 +101,34 @@ def test_skipped_names_brute_force(spark, folder, rows):
                  if _good(i.filename) and reason(i.filename)}
     got = {tuple(r) for r in skipped_landing_names(files, read(spark, folder, "archives")).collect()}
     assert got == want and want
+
+
+def _zip(*members, encrypted=False):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
+        for name, data in members:
+            zf.writestr(name, data)
+    data = bytearray(buffer.getvalue())
+    if encrypted:  # the flag alone makes readers ask for a password
+        data[6] |= 1
+        data[data.index(b"PK\x01\x02") + 8] |= 1
+    return bytes(data)
+
+
+def test_odd_archives_are_reported_and_stay_inside_the_folder(spark, scratch):
+    """Made-up archives: one encrypted, one with a member name that points outside."""
+    archives = spark.createDataFrame([("locked.zip", _zip(("a.EMPRECSV", "1"), encrypted=True)),
+                                      ("outside.zip", _zip(("../../b.EMPRECSV", "22")))], "path string, content binary")
+    assert {tuple(r) for r in zips.zip_manifest(archives).collect()} == {
+        ("locked.zip", None, "error"), ("outside.zip", "../../b.EMPRECSV", "ok")}
+    landed = zips.extract_members(archives, f"file:{scratch}/deep/landing").collect()
+    assert {tuple(r) for r in landed} == {("locked.zip", None, None), ("outside.zip", "../../b.EMPRECSV", 2)}
+    assert os.listdir(f"{scratch}/deep/landing") == ["b.EMPRECSV"]
+
+
+def test_unwritable_folder_fails_the_job(spark, scratch):
+    with open(f"{scratch}/file", "w"):
+        pass
+    archives = spark.createDataFrame([("a.zip", _zip(("a.EMPRECSV", "1")))], "path string, content binary")
+    with pytest.raises(Exception):
+        zips.extract_members(archives, f"{scratch}/file/landing").collect()

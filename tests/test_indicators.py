@@ -95,11 +95,22 @@ def test_preview_and_top(spark, sf001):
     assert [r["rank"] for r in top] == list(range(1, 8))
 
 
-def test_salted_join_equals_plain_join(spark, sf001):
-    c, p = silver_companies(read(spark, sf001, "empresas")), silver_partners(read(spark, sf001, "socios"))
-    plain = indicators.company_partner_join(c, p)
-    salted = indicators.company_partner_join(c, p, hot_key_rows=50)
-    assert salted.columns == plain.columns
-    assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in plain.collect())
-    plan = salted._jdf.queryExecution().analyzed().toString()
-    assert "_salt" in plan
+def test_hot_key_is_split_over_tasks(spark):
+    companies = spark.range(40).selectExpr("CAST(id % 20 AS string) cnpj", "'x' razao_social", "1 natureza_juridica",
+                                           "1 qualificacao_responsavel", "1D capital_social", "'03' cod_porte")
+    partners = spark.range(60_000).selectExpr(
+        "CAST(IF(id % 3 = 0, 7, id % 20) AS string) cnpj", "'2' tipo_socio", "repeat(sha2(CAST(id AS string), 256), 2) "
+        "nome_socio", "'d' documento_socio", "'1' codigo_qualificacao_socio")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        joined = indicators.company_partner_join(companies, partners.repartition(8))
+        assert len(joined.collect()) == 2 * 60_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
