@@ -28,11 +28,13 @@ def cut(texts: pa.StringArray) -> tuple[list[str], np.ndarray, np.ndarray]:
         lists = pa.concat_arrays([lists.cast(own.type), own]).take(pa.array(order))
     starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
     coded = lists.flatten().dictionary_encode()
-    names = coded.dictionary.to_pylist()
+    names = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     codes = coded.indices.to_numpy().astype("i8")
     codes[starts[:-1]] += len(names)  # a text's first part has no space in front of it
-    used, codes = np.unique(codes, return_inverse=True)
-    return [" " + names[i] if i < len(names) else names[i - len(names)] for i in used.tolist()], codes, starts
+    used = np.zeros(2 * len(names), dtype=bool)
+    used[codes] = True
+    inner, first = np.flatnonzero(used[:len(names)]).tolist(), np.flatnonzero(used[len(names):]).tolist()
+    return [" " + names[i] for i in inner] + [names[i] for i in first], (np.cumsum(used) - 1)[codes], starts
 
 
 def lay_out(blobs: list[bytes], codes: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:

@@ -43,11 +43,15 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_symbol: int, min_count: in
     count = 0
     while len(symbols) > min_count:
         pairs = symbols[:-1] << 32 | symbols[1:]
-        cells = (pairs * 0x9E3779B1 >> 11) & (_CELLS - 1)
+        cells = (pairs * 0x9E3779B1 >> 32) & (_CELLS - 1)  # of both ids
         often = np.flatnonzero(~last[:-1])
         often = often[np.bincount(cells[often], minlength=_CELLS)[cells[often]] >= min_count]
-        distinct, which, times = np.unique(pairs[often], return_inverse=True, return_counts=True)
-        frequent = times[which] >= min_count
+        distinct, times = np.unique(pairs[often], return_counts=True)
+        distinct = distinct[times >= min_count]
+        if not len(distinct):
+            break
+        which = np.minimum(np.searchsorted(distinct, pairs[often]), len(distinct) - 1)
+        frequent = distinct[which] == pairs[often]
         at, which = often[frequent], which[frequent]
         # of overlapping places take every second one, from the left
         run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
@@ -55,11 +59,12 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_symbol: int, min_count: in
         at, which = at[position % 2 == 0], which[position % 2 == 0]
         if len(at) < min_gain * len(symbols):
             break
-        used, which = np.unique(which, return_inverse=True)
+        used = np.zeros(len(distinct), dtype=bool)
+        used[which] = True
         rules.append(np.stack([distinct[used] >> 32, distinct[used] & 0xFFFFFFFF], axis=1))
-        symbols[at] = first_symbol + count + which
+        symbols[at] = first_symbol + count + (np.cumsum(used) - 1)[which]
         last[at] |= last[at + 1]
-        count += len(used)
+        count += len(rules[-1])
         kept = np.ones(len(symbols), dtype=bool)
         kept[at + 1] = False
         symbols, last = symbols[kept], last[kept]
@@ -92,7 +97,7 @@ def encode_parts(encoder: Tokenizer, opening: np.ndarray, parts: list[str]) -> d
     Words are encoded many at a time, since only their first token has a space."""
     words = [part for part in parts if part.rfind(" ") == 0]
     others = [part for part in parts if part.rfind(" ") != 0]
-    joined = ["".join(words[start:start + 2000]) for start in range(0, len(words), 2000)]
+    joined = ["".join(words[start:start + 20_000]) for start in range(0, len(words), 20_000)]
     known = {part: np.array(one.ids, "<u4").tobytes()
              for part, one in zip(others, encoder.encode_batch_fast(others, add_special_tokens=False))}
     if words:
