@@ -10,6 +10,7 @@ found without expanding what precedes it.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -109,6 +110,18 @@ def encode_parts(encoder: Tokenizer, opening: np.ndarray, parts: list[str]) -> d
     return known
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
+    """The tokenizer, which of its tokens begin with a space, and the ids of the parts met so far.
+
+    A Python worker keeps them for its next task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
+    encoder = Tokenizer.from_str(tokenizer)
+    encoder.encode_special_tokens = True
+    tokens = sorted(encoder.get_vocab().items(), key=lambda entry: entry[1])
+    return encoder, np.array([token[:1] == "\u0120" for token, _ in tokens]), {}
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> None:
     """Encode ``docs(doc_id, text)`` and write the ids to ``path`` in ascending order of ``doc_id``.
 
@@ -116,21 +129,15 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> Non
     text are ordinary text.  ``end_id`` closes each document.  Null texts count as
     empty and hold only that id.  Repeated rows are written each; rows without id
     come first.  An empty table gives files without rows."""
-    state: dict = {}  # one for each task
+    state = {"blocks": 0}  # anew in each task
 
     def block(rows) -> dict:
-        if not state:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
-            state.update(encoder=Tokenizer.from_str(tokenizer), known={}, blocks=0)
-            state["encoder"].encode_special_tokens = True
-            state["opening"] = np.array([token[:1] == "\u0120" for token, _ in sorted(
-                state["encoder"].get_vocab().items(), key=lambda entry: entry[1])])
-        encoder, known = state["encoder"], state["known"]
+        encoder, opening, known = _encoder(tokenizer)
         parts, codes, starts = cut(rows.column("text").fill_null(""))
         if len(known) > 500_000:
             known.clear()
         new = [part for part in parts if part not in known]
-        known.update(encode_parts(encoder, state["opening"], new))
+        known.update(encode_parts(encoder, opening, new))
         texts = lay_out([known[part] for part in parts], codes, starts)
         ends = np.frombuffer(texts.buffers()[1], "i4").astype("i8")[1:] // 4
         ids = np.insert(np.frombuffer(texts.buffers()[2], "<u4", count=ends[-1]), ends, end_id)
