@@ -4,23 +4,26 @@ The registry's size code (``01`` micro, ``03`` small, ``05`` other) is
 missing on some rows or stated as ``00``.  It correlates with the legal form,
 the responsible person's role and, above all, the share capital.  The model
 is a backed-off frequency table learned with grouped aggregations: for each
-feature cell the most frequent known size code, falling back from the most
-specific cell (legal form, role, capital band) to coarser ones (legal form
-and capital band, capital band alone) and finally to the overall most
-frequent code.  Learning and applying it are joins on small per-cell tables,
+feature cell the likeliest known size code.  A cell's shares are blended with
+those of the next coarser cell (legal form, role, capital band; legal form and
+capital band; capital band alone; everything), so a cell with few rows mostly
+repeats what the coarser ones say, and every row counts.  Learning and applying it are joins on small per-cell tables,
 so both scale with the data and never gather a group in one task.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastral.operators.profiles import is_finite
+from cadastral.session import checkpoint_root
 
 KNOWN_SIZES = ("01", "03", "05")
 UNSTATED = ("00",)
-MIN_SUPPORT = 50      # known rows a cell needs before its own majority is trusted
+PRIOR_ROWS = 50.0     # rows that the coarser cell's shares weigh as much as
 
 LEVELS = (
     ("natureza_juridica", "qualificacao_responsavel", "capital_band"),
@@ -43,54 +46,55 @@ FEATURES = ("natureza_juridica", "qualificacao_responsavel", "capital_band")
 
 
 def _grouping_id(keys: tuple[str, ...]) -> int:
-    """``grouping_id()`` of a grouping set over ``FEATURES + (cod_porte,)``:
+    """``grouping_id()`` of a grouping set over ``FEATURES``:
     one bit per column left out, the first column the most significant."""
-    cols = FEATURES + ("cod_porte",)
-    return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys and c != "cod_porte")
+    return sum(1 << (len(FEATURES) - 1 - i) for i, name in enumerate(FEATURES) if name not in keys)
 
 
-def fit_size_model(companies: DataFrame, min_support: int = MIN_SUPPORT) -> list[DataFrame]:
-    """Per back-off level, the most frequent known size per feature cell
-    (cells with fewer than ``min_support`` known rows are left out).
+def fit_size_model(companies: DataFrame, prior_rows: float = PRIOR_ROWS) -> tuple[list[DataFrame], str | None]:
+    """Per level the likeliest size of every feature cell, and the most frequent size of all.
 
-    All levels are counted in one scan: the levels are grouping sets of one
-    aggregation, told apart by ``grouping_id()``."""
+    All levels are counted in one aggregation, as grouping sets told apart by
+    ``grouping_id()``; the small table of counts is checkpointed once."""
     known = _features(companies).where(F.col("cod_porte").isin(*KNOWN_SIZES))
-    sets = [[*keys, "cod_porte"] for keys in LEVELS]
-    counts = known.groupingSets(sets, *FEATURES, "cod_porte").agg(
-        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
-    # most frequent code per cell; among equally frequent codes the smallest
-    rank = F.struct(F.col("n"), F.lit(100) - F.col("cod_porte").try_cast("int"))
-    best = (counts.groupBy("gid", *FEATURES)
-            .agg(F.max_by("cod_porte", rank).alias("guess"), F.sum("n").alias("support"))
-            .where(F.col("support") >= min_support))
-    return [best.where(F.col("gid") == _grouping_id(keys)).select(*keys, F.col("guess").alias(f"guess{i}"))
-            for i, keys in enumerate(LEVELS)]
-
-
-def overall_size(companies: DataFrame) -> str | None:
-    """The most frequent known size code (one scalar brought to the driver)."""
-    row = (companies.where(F.col("cod_porte").isin(*KNOWN_SIZES)).groupBy("cod_porte")
-           .agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), F.col("cod_porte")).first())
-    return None if row is None else row["cod_porte"]
+    checkpoint_root(companies.sparkSession)
+    counts = known.groupingSets([[], *map(list, LEVELS)], *FEATURES).agg(
+        F.grouping_id().alias("gid"),
+        *[F.count_if(F.col("cod_porte") == size).alias(f"n{size}") for size in KNOWN_SIZES]).checkpoint()
+    top = counts.where(F.col("gid") == _grouping_id(())).first()
+    total = sum(top[f"n{size}"] for size in KNOWN_SIZES) if top else 0
+    if not total:
+        return [], None
+    rows = reduce(Column.__add__, [F.col(f"n{size}") for size in KNOWN_SIZES])
+    coarser, model = None, []
+    for i, keys in reversed(list(enumerate(LEVELS))):
+        cells = counts.where(F.col("gid") == _grouping_id(keys))
+        cells = cells.join(coarser, list(LEVELS[i + 1])) if coarser else cells.withColumns(
+            {f"prior{size}": F.lit(top[f"n{size}"] / total) for size in KNOWN_SIZES})
+        shares = {size: (F.col(f"n{size}") + prior_rows * F.col(f"prior{size}")) / (rows + prior_rows)
+                  for size in KNOWN_SIZES}
+        # among equally likely codes the smallest
+        best = F.array_max(F.array(*[F.struct(share.alias("share"), F.lit(-place).alias("place"), F.lit(size).alias("size"))
+                                     for place, (size, share) in enumerate(shares.items())]))
+        model.insert(0, cells.select(*keys, best["size"].alias(f"guess{i}")))
+        coarser = cells.select(*keys, *[share.alias(f"prior{size}") for size, share in shares.items()])
+    return model, max(KNOWN_SIZES, key=lambda size: top[f"n{size}"])
 
 
 def predict_size(companies: DataFrame, model: list[DataFrame], default: str | None) -> DataFrame:
     """Add ``predicted_porte`` to every company row using the fitted model."""
     out = _features(companies)
-    for i, keys in enumerate(LEVELS):
-        out = out.join(model[i], list(keys), "left")
-    guesses = [F.col(f"guess{i}") for i in range(len(LEVELS))] + [F.lit(default).cast("string")]
-    return out.withColumn("predicted_porte", F.coalesce(*guesses)).drop(
-        *[f"guess{i}" for i in range(len(LEVELS))])
+    for keys, guesses in zip(LEVELS, model):
+        out = out.join(guesses, list(keys), "left")
+    names = [f"guess{i}" for i in range(len(model))]
+    return out.withColumn("predicted_porte", F.coalesce(*names, F.lit(default).cast("string"))).drop(*names)
 
 
-def impute_size_codes(companies: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+def impute_size_codes(companies: DataFrame, prior_rows: float = PRIOR_ROWS) -> DataFrame:
     """Refined companies with ``cod_porte_imputed`` (the stated code where
     it is known, else the model's guess) and ``imputed`` (whether it was
     filled in)."""
-    model = fit_size_model(companies, min_support)
-    scored = predict_size(companies, model, overall_size(companies))
+    scored = predict_size(companies, *fit_size_model(companies, prior_rows))
     missing = F.col("cod_porte").isNull() | F.col("cod_porte").isin(*UNSTATED)
     return scored.select(
         "cnpj", "razao_social", "natureza_juridica", "qualificacao_responsavel", "capital_social", "cod_porte",
@@ -98,7 +102,8 @@ def impute_size_codes(companies: DataFrame, min_support: int = MIN_SUPPORT) -> D
         missing.alias("imputed"))
 
 
-def imputation_holdout_accuracy(companies: DataFrame, folds: int = 5, min_support: int = MIN_SUPPORT) -> DataFrame:
+def imputation_holdout_accuracy(companies: DataFrame, folds: int = 5,
+                                prior_rows: float = PRIOR_ROWS) -> DataFrame:
     """How well the size model predicts known codes it has not seen.
 
     Companies with a known size are split by a hash of key and name: one
@@ -109,8 +114,8 @@ def imputation_holdout_accuracy(companies: DataFrame, folds: int = 5, min_suppor
     known = companies.where(F.col("cod_porte").isin(*KNOWN_SIZES))
     held = F.pmod(F.xxhash64("cnpj", "razao_social"), F.lit(folds)) == 0
     train, test = known.where(~held), known.where(held)
-    default = overall_size(train)
-    scored = predict_size(test, fit_size_model(train, min_support), default)
+    model, default = fit_size_model(train, prior_rows)
+    scored = predict_size(test, model, default)
     total = scored.groupBy().agg(F.count(F.lit(1)).alias("n"),
                                  F.count_if(F.col("cod_porte") == F.lit(default)).alias("hits"))
     per_size = scored.groupBy("cod_porte").agg(

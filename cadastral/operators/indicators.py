@@ -25,7 +25,9 @@ statistics prove it small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastral.functions import numeric_code_equals, target_flag
@@ -134,6 +136,35 @@ GROUP BY e.cnpj_basico, e.porte_da_empresa
 """
 
 
+def indicator_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Companies whose gold rows differ between two versions of the table.
+
+    ``cnpj, change`` (added, removed or changed) and, for either version, the
+    partners summed over the key's rows and whether any row is flagged foreign
+    or a target; null where the version lacks the key.  Order does not matter,
+    repeats count.  Equal rows are counted together first, so neither version is joined."""
+    versions = ("old", "new")
+    both = reduce(DataFrame.unionAll, [
+        df.select("cnpj", "qtde_socios", "flag_socio_estrangeiro", "doc_alvo",
+                  *[F.lit(int(name == version)).alias(name) for name in versions])
+        for version, df in zip(versions, (old, new))])
+    rows = both.groupBy("cnpj", "qtde_socios", "flag_socio_estrangeiro", "doc_alvo").agg(
+        *[F.sum(name).alias(name) for name in versions])
+
+    def there(version: str, value) -> Column:
+        return F.when(F.col(version) > 0, value)
+
+    keys = rows.groupBy("cnpj").agg(
+        F.max(F.col("old") != F.col("new")).alias("differs"),
+        *[F.sum(there(v, F.col("qtde_socios") * F.col(v))).cast("bigint").alias(f"socios_{v}") for v in versions],
+        *[F.max(there(v, F.col("flag_socio_estrangeiro"))).alias(f"estrangeiro_{v}") for v in versions],
+        *[F.max(there(v, F.col("doc_alvo"))).alias(f"alvo_{v}") for v in versions])
+    change = (F.when(F.col("socios_old").isNull(), "added").when(F.col("socios_new").isNull(), "removed")
+              .otherwise("changed"))
+    return keys.where("differs").withColumn("change", change).select(
+        "cnpj", "change", "socios_old", "socios_new", "estrangeiro_old", "estrangeiro_new", "alvo_old", "alvo_new")
+
+
 # ---- views over gold -------------------------------------------------------
 
 def view_with_partners(gold: DataFrame) -> DataFrame:

@@ -9,10 +9,13 @@ from storage, not from a long lineage.
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ from cadastral.operators.refine import silver_companies, silver_partners
 from cadastral.operators.reports import layer_inspection, preview, previews_table, view_counts
 from cadastral.schemas import COMPANIES, ENTITIES, GOLD_TABLE, PARTNERS, Entity
 from cadastral.sources.archives import extract_members, zip_member_filter, zip_scan
-from cadastral.sources.jdbc import jdbc_overwrite, jdbc_read
+from cadastral.sources.jdbc import jdbc_overwrite, jdbc_read, key_ranges
 from cadastral.sources.landing import (
     DISCOVERY_SUFFIXES,
     NothingDiscovered,
@@ -34,7 +37,6 @@ from cadastral.sources.landing import (
     records_by_file,
     require_discovered,
     route,
-    routed_lines,
 )
 from cadastral.sources.tables import table_overwrite, table_scan
 
@@ -79,22 +81,19 @@ def bronze_job(files: DataFrame, bronze_dir: str, fmt: str = "parquet") -> Bronz
     ``socios`` under ``bronze_dir`` (all shards of a table together; a
     rerun replaces both).  Fails when discovery finds nothing.
 
-    Files are decoded and split into lines once; the lines are kept
-    (memory, spilling to disk) while both tables and the per-file report
-    are written from them, and released at the end.  A lost executor only
-    costs recomputing its own files' lines."""
+    The files loaded, and the names never read, are stored beside them as
+    ``_loaded_files`` and ``_skipped_names``."""
     require_discovered(files)
-    lines = routed_lines(files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        written = {}
-        for name, entity in ENTITIES.items():
-            records = parse_records(lines.where(F.col("table") == name).select("line"), entity)
-            written[name] = table_overwrite(records, f"{bronze_dir}/{name}", fmt)
-        loaded = table_overwrite(records_by_file(files, lines), f"{bronze_dir}/_loaded_files", fmt)
-    finally:
-        lines.unpersist()
-    spark = files.sparkSession
-    return BronzeResult(spark.read.format(fmt).load(loaded), skipped_landing_names(files), written)
+    written = {name: table_overwrite(records, f"{bronze_dir}/{name}", fmt)
+               for name, records in bronze_tables(files).items()}
+    return _reported(records_by_file(files), files, bronze_dir, written, fmt)
+
+
+def _reported(loaded: DataFrame, files: DataFrame, bronze_dir: str, written: dict[str, str], fmt: str) -> BronzeResult:
+    read = files.sparkSession.read.format(fmt)
+    return BronzeResult(read.load(table_overwrite(loaded, f"{bronze_dir}/_loaded_files", fmt)),
+                        read.load(table_overwrite(skipped_landing_names(files), f"{bronze_dir}/_skipped_names", fmt)),
+                        written)
 
 
 def bronze_job_from_folder(spark: SparkSession, landing_dir: str, bronze_dir: str,
@@ -117,9 +116,7 @@ def bronze_job_from_folder(spark: SparkSession, landing_dir: str, bronze_dir: st
     per_file = reduce(DataFrame.unionByName, counts)
     report = (routing.join(per_file, "file", "left")
               .select("table", "file", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
-    loaded = table_overwrite(report, f"{bronze_dir}/_loaded_files", fmt)
-    files = read_landing_folder(spark, landing_dir)
-    return BronzeResult(spark.read.format(fmt).load(loaded), skipped_landing_names(files), written)
+    return _reported(report, read_landing_folder(spark, landing_dir), bronze_dir, written, fmt)
 
 
 # ---- silver -----------------------------------------------------------------
@@ -159,6 +156,31 @@ def gold_write(gold: DataFrame, gold_dir: str, fmt: str = "parquet") -> DataFram
     return table_scan(gold.sparkSession, f"{gold_dir}/{GOLD_TABLE}", fmt)
 
 
+def stopped(spark: SparkSession, build: Callable[[], object]) -> None:
+    """Run ``build`` and cancel it as soon as Spark works on it.
+
+    Any error but the cancellation is raised, and so is a build that ended first."""
+    group, errors = f"stopped-{uuid.uuid4().hex}", []
+
+    def attempt():
+        spark.sparkContext.setJobGroup(group, "build to be stopped", interruptOnCancel=True)
+        try:
+            build()
+        except Exception as error:
+            errors.append(error)
+
+    worker = InheritableThread(attempt)
+    worker.start()
+    while worker.is_alive() and not spark.sparkContext.statusTracker().getJobIdsForGroup(group):
+        time.sleep(0.001)
+    spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs(group)
+    worker.join()
+    if not errors:
+        raise RuntimeError("the build ended before it could be stopped")
+    if "cancelled" not in str(errors[0]):
+        raise errors[0]
+
+
 # ---- export -----------------------------------------------------------------
 
 def export_gold(gold: DataFrame, url: str, table: str = GOLD_TABLE,
@@ -167,7 +189,9 @@ def export_gold(gold: DataFrame, url: str, table: str = GOLD_TABLE,
     return the count and the table read back."""
     rows = gold.count()
     jdbc_overwrite(gold, url, table, properties)
-    return rows, jdbc_read(gold.sparkSession, url, table, properties)
+    cuts = gold.select(F.col("cnpj").try_cast("int").alias("key")).approxQuantile("key", [n / 8 for n in range(1, 8)], 0.01)
+    ranges = key_ranges("cnpj", sorted({f"{int(cut):08d}" for cut in cuts}))
+    return rows, jdbc_read(gold.sparkSession, url, table, properties, ranges)
 
 
 # ---- inspection -------------------------------------------------------------
@@ -186,10 +210,10 @@ def inspect_layers(empresas: DataFrame, socios: DataFrame, companies: DataFrame,
         ("silver", COMPANIES.refined_table, companies), ("silver", PARTNERS.refined_table, partners),
         ("gold", GOLD_TABLE, gold)])
     previews = {
-        "bronze.Empresas": empresas.orderBy(*empresas.columns).limit(n),
-        "bronze.Socios": socios.orderBy(*socios.columns).limit(n),
-        "silver.Empresas": companies.orderBy(*companies.columns).limit(n),
-        "silver.Socios": partners.orderBy(*partners.columns).limit(n),
+        "bronze.Empresas": empresas.limit(n),
+        "bronze.Socios": socios.limit(n),
+        "silver.Empresas": companies.limit(n),
+        "silver.Socios": partners.limit(n),
         "gold.final_result": preview(gold, n),
         "view.with_partners": preview(view_with_partners(gold), n),
         "view.foreign_partner": preview(view_foreign_partner(gold), n),

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastral.operators import indicators, ownership, people, profiles, quality, reports, sketches
+from cadastral.operators import cleansing, indicators, ownership, people, profiles, quality, reach, reports, sketches
 from cadastral.operators.imputation import impute_size_codes, imputation_holdout_accuracy as holdout
 from cadastral.operators.refine import silver_companies, silver_partners
 from cadastral.plans import jobs
@@ -122,7 +122,7 @@ def view_target_foreign(spark, folder):
 def view_counts(spark, folder, show: bool = True):
     """The gold table and its three views counted in one pass; with
     ``show``, five rows of each view are printed, untruncated."""
-    gold = _gold(spark, folder)
+    gold = jobs.gold_write(_gold(spark, folder), scratch_path(spark, "gold"))
     if show:
         views = {"with_partners": indicators.view_with_partners, "foreign_partner": indicators.view_foreign_partner,
                  "target": indicators.view_target}
@@ -337,7 +337,17 @@ def imputation_holdout_accuracy(spark, folder):
 
 def ownership_depth_distribution(spark, folder):
     """Owned companies per distance below their nearest ultimate owner."""
-    return ownership.ownership_depth_distribution(ultimate_owners(spark, folder))
+    return reach.ownership_depth_distribution(corporate_ownership_edges(spark, folder))
+
+
+def foreign_control(spark, folder):
+    """Companies under foreign influence, directly or through chains of corporate owners."""
+    return reach.foreign_control(_raw(spark, folder)[1], corporate_ownership_edges(spark, folder))
+
+
+def target_exposure(spark, folder):
+    """The nearest target company of every company linked to one through shared partners."""
+    return reach.target_exposure(_gold(spark, folder), sketches.persons(_silver(spark, folder)[1]))
 
 
 def ownership_group_profile(spark, folder):
@@ -479,7 +489,8 @@ def layer_inspection(spark, folder, show: bool = True):
     each table are printed, untruncated."""
     e, s = _raw(spark, folder)
     c, p = silver_companies(e), silver_partners(s)
-    inspection = jobs.inspect_layers(e, s, c, p, indicators.gold_indicators(c, p))
+    gold = jobs.gold_write(indicators.gold_indicators(c, p), scratch_path(spark, "gold"))
+    inspection = jobs.inspect_layers(e, s, c, p, gold)
     if show:
         tables = dict(list(inspection.previews.items())[:5])
         reports.previews_table(tables).show(n=50, truncate=False)
@@ -502,7 +513,8 @@ def archive_extract(spark, folder, skip_corrupt: bool = True):
 
 def bronze_load(spark, folder, show: bool = True):
     """Load the landed files into the raw tables; returns what was loaded per
-    file and, with ``show``, prints the names the load never reads."""
+    file and, with ``show``, prints some of the names the load never reads.
+    All of them are stored beside the tables."""
     result = jobs.bronze_job(_files(spark, folder), scratch_path(spark, "bronze"))
     if show:
         result.skipped.show(truncate=False)
@@ -524,25 +536,10 @@ def table_overwrite_query(spark, folder):
     return table_scan(spark, path)
 
 
-def gold_rerun_after_stop(spark, folder, stop_after_seconds: float = 0.5):
+def gold_rerun_after_stop(spark, folder):
     """Start a gold build, stop it, rerun it; return the stored table."""
-    import threading
     gold_dir = scratch_path(spark, "gold")
-    sc = spark.sparkContext
-    group = f"cadastral-gold-{uuid.uuid4().hex[:8]}"
-
-    def attempt():
-        sc.setJobGroup(group, "interrupted gold build", interruptOnCancel=True)
-        try:
-            jobs.gold_write(_gold(spark, folder), gold_dir)
-        except Exception:
-            pass
-
-    first = threading.Thread(target=attempt, daemon=True)
-    first.start()
-    first.join(stop_after_seconds)
-    sc.cancelJobGroup(group)
-    first.join()
+    jobs.stopped(spark, lambda: jobs.gold_write(_gold(spark, folder), gold_dir))
     return jobs.gold_write(_gold(spark, folder), gold_dir)
 
 
@@ -564,7 +561,8 @@ def jdbc_url(spark) -> tuple[str, dict[str, str]]:
 def jdbc_export_gold(spark, folder):
     """Export gold to a database table and read it back."""
     url, props = jdbc_url(spark)
-    _, exported = jobs.export_gold(_gold(spark, folder), url, properties=props)
+    gold = jobs.gold_write(_gold(spark, folder), scratch_path(spark, "gold"))
+    _, exported = jobs.export_gold(gold, url, properties=props)
     return exported
 
 
@@ -582,3 +580,18 @@ def gold_all_sources(spark, folder):
     e, s = _raw(spark, folder)
     companies, partners = jobs.all_sources(e, s, _files(spark, folder), _archives(spark, folder))
     return indicators.gold_indicators(silver_companies(companies), silver_partners(partners))
+
+
+# ---- cleansing and refresh ---------------------------------------------------------
+
+def registry_cleanse(spark, folder):
+    """Clean both raw tables into stored ones; returns raw and clean rows per repaired key."""
+    return cleansing.registry_cleanse(*_raw(spark, folder), scratch_path(spark, "clean"))
+
+
+def indicator_changes(spark, folder):
+    """Companies whose indicators change when landed files and archives are added to the raw tables."""
+    path = f"{scratch_path(spark, 'gold')}/final_result"
+    old = spark.read.parquet(table_overwrite(_gold(spark, folder), path))
+    new = spark.read.parquet(table_overwrite(gold_all_sources(spark, folder), path))
+    return indicators.indicator_changes(old, new)

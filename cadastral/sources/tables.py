@@ -33,6 +33,12 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(conf), conf
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the storage that Spark itself would write it to."""
+    _, hpath, fs, _ = _jvm_fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def current_version(spark: SparkSession, table_path: str) -> str | None:
     """Folder of the current version of a table, or None if it has none."""
     jvm, root, fs, _ = _jvm_fs(spark, table_path)

@@ -2,7 +2,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from cadastral.operators import ownership, people
+from cadastral.operators import ownership, people, reach
 from cadastral.operators.refine import silver_partners
 from tests.conftest import read
 
@@ -130,7 +130,7 @@ def test_depth_distribution_brute_force(spark, data_root):
         nearest[node] = min(d, nearest.get(node, d))
     want = Counter(nearest.values())
     got = {r.levels: r.companies for r in
-           ownership.ownership_depth_distribution(ownership.ultimate_owners(_edges_df(spark, pairs))).collect()}
+           reach.ownership_depth_distribution(_edges_df(spark, pairs)).collect()}
     assert got == dict(want)
 
 
@@ -160,3 +160,28 @@ def test_group_profile_brute_force(spark, data_root):
         assert (m, reg, fm) == (len(keys), sum(k in registered for k in keys), sum(k in foreign for k in keys))
         want = sum(capital[k] for k in keys if k in capital)
         assert (cap is None and not any(k in capital for k in keys)) or abs((cap or 0) - want) < 1e-6 * max(1, abs(want))
+
+
+def test_nearest_sources(spark):
+    """Two sources reach d equally fast; a cycle, a loop and a repeated edge change nothing."""
+    edges = spark.createDataFrame([("b", "c"), ("a", "e"), ("c", "d"), ("e", "d"), ("d", "b"), ("d", "d"), ("d", "f"),
+                                   ("d", "f"), ("x", "y"), (None, "z")], "src string, dst string")
+    sources = spark.createDataFrame([("b",), ("a",), ("a",), (None,)], "node string")
+    assert {tuple(r) for r in reach.nearest_sources(edges, sources).collect()} == {
+        ("a", 0, "a"), ("b", 0, "b"), ("c", 1, "b"), ("e", 1, "a"), ("d", 2, "a"), ("f", 3, "a")}
+    assert reach.nearest_sources(edges, sources.limit(0)).count() == 0
+
+
+def test_target_exposure(spark):
+    gold = spark.createDataFrame([("t", True), ("u", True), ("a", False)], "cnpj string, doc_alvo boolean")
+    people_rows = spark.createDataFrame([("1", "P", "t"), ("1", "P", "a"), ("2", "P", "a"), ("2", "P", "b"),
+                                         ("3", "Q", "far")], "documento string, nome string, cnpj string")
+    assert {tuple(r) for r in reach.target_exposure(gold, people_rows).collect()} == {
+        ("t", 0, "t"), ("u", 0, "u"), ("a", 1, "t"), ("b", 2, "t")}
+
+
+def test_foreign_control(spark):
+    socios = spark.createDataFrame([("a", "3"), ("a", "1"), ("b", " 3"), ("c", "2"), (None, "3")],
+                                   "cnpj_basico string, identificador_de_socio string")
+    found = {tuple(r) for r in reach.foreign_control(socios, _edges_df(spark, [("a", "c"), ("c", "a"), ("c", "d")])).collect()}
+    assert {("a", 0, "a"), ("c", 1, "a"), ("d", 2, "a")} <= found and None not in {row[0] for row in found}

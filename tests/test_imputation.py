@@ -2,8 +2,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from cadastral.operators.imputation import KNOWN_SIZES, capital_band, fit_size_model, impute_size_codes, overall_size, \
-    predict_size
+from cadastral.operators.imputation import KNOWN_SIZES, capital_band, fit_size_model, impute_size_codes, predict_size
 from cadastral.operators.refine import silver_companies
 from tests.conftest import read
 
@@ -23,7 +22,7 @@ def test_imputation_fills_only_missing_codes(spark, sf001):
 
 def test_model_is_the_majority_per_cell(spark, sf001):
     companies = silver_companies(read(spark, sf001, "empresas"))
-    model = fit_size_model(companies, min_support=1)
+    model, _ = fit_size_model(companies, prior_rows=0)
     known = companies.where(F.col("cod_porte").isin(*KNOWN_SIZES)).withColumn("capital_band", capital_band())
     counts = defaultdict(Counter)
     for r in known.select("capital_band", "cod_porte").collect():
@@ -39,10 +38,11 @@ def test_held_out_accuracy_beats_majority_baseline(spark, data_root):
     known = companies.where(F.col("cod_porte").isin(*KNOWN_SIZES))
     held = F.pmod(F.xxhash64("cnpj", "razao_social"), F.lit(5)) == 0
     train, test = known.where(~held), known.where(held)
-    scored = predict_size(test, fit_size_model(train), overall_size(train))
+    model, default = fit_size_model(train)
+    scored = predict_size(test, model, default)
     total = scored.count()
     hits = scored.where(F.col("predicted_porte") == F.col("cod_porte")).count()
-    baseline = test.where(F.col("cod_porte") == overall_size(train)).count()
+    baseline = test.where(F.col("cod_porte") == default).count()
     assert total > 0 and hits >= baseline
 
 
@@ -55,3 +55,12 @@ def test_holdout_report_is_consistent(spark, sf001):
     assert rows["all"].correct == sum(r.correct for r in parts)
     assert all(0 <= r.accuracy <= 1 for r in rows.values())
     assert rows["all"].accuracy >= rows["all"].baseline
+
+
+def test_small_cells_lean_on_coarser_ones(spark):
+    """One odd company does not outvote the many with the same capital; without any known size there is no guess."""
+    rows = [("a", "x", 1, 1, 10.0, "03")] * 40 + [("b", "y", 2, 1, 10.0, "01"), ("c", "z", 2, 1, 10.0, None)]
+    companies = spark.createDataFrame(rows, "cnpj string, razao_social string, natureza_juridica int, "
+                                            "qualificacao_responsavel int, capital_social double, cod_porte string")
+    assert impute_size_codes(companies).where("imputed").first().cod_porte_imputed == "03"
+    assert impute_size_codes(companies.where("cod_porte IS NULL")).first().cod_porte_imputed is None

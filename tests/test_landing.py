@@ -7,9 +7,47 @@ from pyspark.sql import functions as F
 
 from cadastral.schemas import COMPANIES, ENTITIES, PARTNERS
 from cadastral.sources import landing
-from cadastral.sources.fields import split_count
 from tests.conftest import read
 
+SEP, QUOTE, ESCAPE = ';"\\'
+
+
+def split_count(line: str) -> int:
+    """Number of fields of ``line``: ``;`` outside double quotes separates;
+    inside quotes a backslash escapes the next character; a quote that does
+    not close the field (not followed by ``;`` or the end) turns the rest of
+    the field into plain text up to the next ``;``."""
+    n = len(line)
+    i = 0
+    fields = 0
+    while True:
+        fields += 1
+        if i < n and line[i] == QUOTE:
+            i += 1
+            while i < n:
+                ch = line[i]
+                if ch == ESCAPE and i + 1 < n:
+                    i += 2
+                    continue
+                if ch == QUOTE:
+                    if i + 1 >= n:
+                        i = n
+                    elif line[i + 1] == SEP:
+                        i += 1
+                    else:
+                        j = line.find(SEP, i + 1)
+                        i = n if j < 0 else j
+                    break
+                i += 1
+        else:
+            j = line.find(SEP, i)
+            i = n if j < 0 else j
+        if i < n and line[i] == SEP:
+            i += 1
+            continue
+        return fields
+
+
 NAMES = [
     ("A.EMPRECSV", True, "empresas"), ("A.SOCIOCSV", True, "socios"), ("a.emprecsv", False, None),
     ("A.EMPRECSV.bak", False, None), ("sub/A.EMPRECSV", False, None), ("SOCIO.EMPRECSV", True, "socios"),
@@ -121,3 +159,18 @@ def test_jvm_field_count_equals_reference_loop(spark, folder):
                                                   '"\\\\";x', '"a\\', '"7";"ends\\";"z"']], "line string")
     rows = lines.select("line").unionByName(cases).select("line", count_fields(F.col("line")).alias("n")).collect()
     assert all(r.n == split_count(r.line) for r in rows)
+
+
+def test_lines_of_any_width_load(spark):
+    """Made-up files: one line has more fields than the CSV parser takes."""
+    wide = ";".join(['"1"', '"a;b"'] + ["x"] * 21_000)
+    files = spark.createDataFrame([(f"A{i}.EMPRECSV", f"{wide}\n2;b;c;d;e;f;g\n".encode()) for i in range(8)],
+                                  "path string, content binary")
+    rows = landing.csv_scan_companies(files)
+    assert {tuple(r)[1:5] for r in rows.collect()} == {("1", "a;b", "x", "x"), ("2", "b", "c", "d")}
+    assert {tuple(r)[1:] for r in landing.field_count_mismatches(files).collect()} == {(1, 21_002, 7)}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    try:
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")

@@ -54,6 +54,7 @@ def test_bronze_silver_gold_export(spark, sf001, scratch):
     for _ in range(2):
         rows, back = jobs.export_gold(gold, url, properties=props)
     assert rows == gold.count() and _bag(back) == _bag(gold)
+    assert back.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_bronze_fails_without_files(spark, sf001):
@@ -122,3 +123,22 @@ def test_versions_are_hidden_from_plain_reads(spark, sf001, scratch):
     plain = os.path.join(scratch, "plain")
     e.limit(4).write.parquet(plain)
     assert table_scan(spark, plain).count() == 4
+
+
+def test_stopped_build_keeps_the_previous_table(spark, sf001, scratch):
+    path, e = f"{scratch}/t", read(spark, sf001, "empresas")
+    table_overwrite(e.limit(7), path)
+    jobs.stopped(spark, lambda: table_overwrite(e.repartition(8), path))
+    assert table_scan(spark, path).count() == 7
+    with pytest.raises(ValueError):
+        jobs.stopped(spark, lambda: int("no number"))
+    table_overwrite(e, path)
+    assert _bag(table_scan(spark, path)) == _bag(e)
+
+
+def test_every_skipped_name_is_stored(spark, scratch):
+    """Made-up landing folder with more skipped names than Spark prints."""
+    files = spark.createDataFrame([(f"note{i}.txt", b"x") for i in range(25)] + [("A.EMPRECSV", b"1;a\n")],
+                                  "path string, content binary")
+    jobs.bronze_job(files, f"{scratch}/bronze")
+    assert table_scan(spark, f"{scratch}/bronze/_skipped_names").count() == 25
