@@ -6,15 +6,17 @@ distinct documents that carry it, drops the lines above the limit, and rejects
 documents of which little is left.
 
 Copies of one document also share their lines, but they are not boilerplate.
-A line's document is therefore told apart by its surroundings: the smallest
-hash among the document's other lines.  Copies have the same surroundings and
-count once.
+Exact copies have one text hash and count once.  So do near copies, found by a
+sketch: the smallest word hash in each of 64 ranges, in four groups.  An edited
+copy keeps most groups whole, while a page with a tenth of own words among the
+site's lines changes nearly all of them.
 """
 
 from __future__ import annotations
 
 import string
 
+import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 
 _FEATURES = ("doc_id long, host string, text_hash long, n_words long, word_chars long, n_symbols long, "
-             "n_dup_lines long, n_repeat_words long, lines array<long>, line_words array<long>, around array<long>")
+             "n_dup_lines long, n_repeat_words long, lines array<long>, line_words array<long>, sketch array<long>")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -56,8 +58,19 @@ def line_hash_column(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(lower, r"[ \x09-\x0D]+", " ")))
 
 
+def word_sketch(words: set[bytes]) -> list[int]:
+    """Four hashes of a text's words, of which a near copy has at least one in common with the original.
+
+    Texts under 50 different words have none: there a single edit is no small one."""
+    if len(words) < 50:
+        return []
+    hashes = np.sort(np.fromiter(map(xxhash.xxh64_intdigest, words), "u8", count=len(words)))
+    ranges, first = np.unique(hashes >> np.uint64(58), return_index=True)
+    return [xxhash.xxh64_intdigest(hashes[first[ranges // 16 == group]].tobytes(), group) - (1 << 63) for group in range(4)]
+
+
 def text_features(text: str) -> dict:
-    """Statistics of one whole text, and hash, length and surroundings of its distinct lines."""
+    """Statistics and sketch of one whole text, and hash and length of its distinct lines."""
     data = text.encode()
     words = data.split()
     lines = data.split(b"\n")
@@ -66,7 +79,6 @@ def text_features(text: str) -> dict:
     for line in filled:
         key = line_hash(line)
         sizes[key] = sizes.get(key, 0) + len(line.split())
-    lowest = sorted(sizes)[:2]
     return {
         "n_words": len(words),
         "word_chars": len(text) - sum(map(text.count, SPACES)),
@@ -75,7 +87,7 @@ def text_features(text: str) -> dict:
         "n_repeat_words": repeated_words(words),
         "lines": list(sizes),
         "line_words": list(sizes.values()),
-        "around": [next((other for other in lowest if other != key), 0) for key in sizes],
+        "sketch": word_sketch(set(data.lower().split())),
     }
 
 
@@ -85,6 +97,17 @@ def _feature_batch(batch) -> dict:
     return columns | {name: batch.column(name) for name in ("doc_id", "host", "text_hash")}
 
 
+def distinct_documents(features: DataFrame) -> DataFrame:
+    """``(row, host, document)``: copies and near copies have the same ``document``.
+
+    It is the sketch hash that most rows share, or the text's own hash if no other row shares any."""
+    hashes = features.select("row", F.explode("sketch").alias("part"))
+    common = hashes.groupBy("part").agg(F.count("*").alias("rows")).where("rows > 1")
+    copied = hashes.join(common, "part").groupBy("row").agg(F.max(F.struct("rows", "part"))["part"].alias("original"))
+    return (features.select("row", "host", "text_hash").join(copied, "row", "left")
+            .select("row", "host", F.coalesce("original", "text_hash").alias("document")))
+
+
 def line_quality(docs: DataFrame, host: Column, max_documents: int = 100, min_left: float = 0.3,
                  min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
     """One row per document: its statistics, the lines to drop, and the verdict.
@@ -95,8 +118,8 @@ def line_quality(docs: DataFrame, host: Column, max_documents: int = 100, min_le
     - ``base_failed``: fewer than ``min_words`` words, or more than the share
       ``max_repeated`` of them inside repeated three-word windows;
     - ``dropped_lines``: hashes (``line_hash``) of the document's lines that
-      over ``max_documents`` distinct documents of its host carry, if these
-      are at least half of all documents that carry it;
+      over ``max_documents`` distinct documents of its host carry, where
+      copies and near copies count as one;
     - ``kept``: false if ``base_failed``, or if dropping those lines leaves
       under the share ``min_left`` of the words.
 
@@ -108,20 +131,22 @@ def line_quality(docs: DataFrame, host: Column, max_documents: int = 100, min_le
                          F.xxhash64("text").alias("text_hash"))
     features = stored(map_rows(source, _feature_batch, _FEATURES)
                       .withColumn("row", F.monotonically_increasing_id()), "lines")
-    lines = (features.select("row", "host", F.explode(F.arrays_zip("lines", "line_words", "around")).alias("line"))
-             .select("row", "host", "line.*"))
-    # copies first collapse into one row per surroundings, so that a line in a
-    # third of all documents is counted by many tasks
-    common = (lines.groupBy("host", "lines", "around").agg(F.count("*").alias("carriers"))
-              .groupBy("host", "lines").agg(F.sum("carriers").alias("carriers"), F.count("*").alias("documents"))
-              .where((F.col("documents") > max_documents) & (F.col("documents") * 2 >= F.col("carriers")))
-              .select("host", "lines"))
-    dropped = (lines.join(common, ["host", "lines"])
+    lines = (features.select("row", "host", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
+             .select("row", "host", "text_hash", "line.*"))
+    # few lines are in many texts; only for those are near copies told apart
+    frequent = (lines.groupBy("host", "lines", "text_hash").agg(F.count("*").alias("copies"))
+                .groupBy("host", "lines").agg(F.count("*").alias("texts"))
+                .where(F.col("texts") > max_documents).select("host", "lines"))
+    shared = stored(lines.drop("text_hash").join(frequent, ["host", "lines"]), "shared-lines")
+    common = (shared.join(distinct_documents(features).drop("host"), "row").select("host", "lines", "document").distinct()
+              .groupBy("host", "lines").agg(F.count("*").alias("documents"))
+              .where(F.col("documents") > max_documents).select("host", "lines"))
+    dropped = (shared.join(common, ["host", "lines"])
                .groupBy("row").agg(F.collect_list("lines").alias("dropped_lines"),
                                    F.sum("line_words").alias("dropped_words")))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("dropped_words", F.lit(0))
-    return (features.drop("lines", "line_words", "around").join(dropped, "row", "left")
+    return (features.drop("lines", "line_words", "sketch").join(dropped, "row", "left")
             .withColumn("base_failed", failed)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & (left >= min_left * F.col("n_words"))).alias("kept"),
