@@ -2,8 +2,8 @@
 
 A page's menus, notices and licence lines come back in many documents of the
 same host.  The operator hashes every normalised line, counts per host the
-distinct documents that carry it, drops the lines above the limit, and rejects
-documents of which little is left.
+distinct documents that carry it, drops the lines that too large a share of them
+carries, and rejects documents of which little is left.
 
 Copies of one document also share their lines, but they are not boilerplate.
 Exact copies have one text hash and count once.  So do near copies, found by a
@@ -108,8 +108,8 @@ def distinct_documents(features: DataFrame) -> DataFrame:
             .select("row", "host", F.coalesce("original", "text_hash").alias("document")))
 
 
-def line_quality(docs: DataFrame, host: Column, max_documents: int = 100, min_left: float = 0.3,
-                 min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
+def line_quality(docs: DataFrame, host: Column, max_share: float = 0.05, min_documents: int = 10,
+                 min_left: float = 0.3, min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
     """One row per document: its statistics, the lines to drop, and the verdict.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, whatever
@@ -118,8 +118,8 @@ def line_quality(docs: DataFrame, host: Column, max_documents: int = 100, min_le
     - ``base_failed``: fewer than ``min_words`` words, or more than the share
       ``max_repeated`` of them inside repeated three-word windows;
     - ``dropped_lines``: hashes (``line_hash``) of the document's lines that
-      over ``max_documents`` distinct documents of its host carry, where
-      copies and near copies count as one;
+      over the share ``max_share`` of its host's distinct documents carry, and
+      at least ``min_documents``; copies and near copies count as one;
     - ``kept``: false if ``base_failed``, or if dropping those lines leaves
       under the share ``min_left`` of the words.
 
@@ -133,14 +133,17 @@ def line_quality(docs: DataFrame, host: Column, max_documents: int = 100, min_le
                       .withColumn("row", F.monotonically_increasing_id()), "lines")
     lines = (features.select("row", "host", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
              .select("row", "host", "text_hash", "line.*"))
+    documents = stored(distinct_documents(features), "distinct-documents")
+    limits = (documents.select("host", "document").distinct().groupBy("host")
+              .agg(F.greatest(F.lit(min_documents), F.floor(max_share * F.count("*")) + 1).alias("least")))
     # few lines are in many texts; only for those are near copies told apart
     frequent = (lines.groupBy("host", "lines", "text_hash").agg(F.count("*").alias("copies"))
                 .groupBy("host", "lines").agg(F.count("*").alias("texts"))
-                .where(F.col("texts") > max_documents).select("host", "lines"))
+                .where(F.col("texts") >= min_documents).join(limits, "host").where("texts >= least").select("host", "lines"))
     shared = stored(lines.drop("text_hash").join(frequent, ["host", "lines"]), "shared-lines")
-    common = (shared.join(distinct_documents(features).drop("host"), "row").select("host", "lines", "document").distinct()
+    common = (shared.join(documents.drop("host"), "row").select("host", "lines", "document").distinct()
               .groupBy("host", "lines").agg(F.count("*").alias("documents"))
-              .where(F.col("documents") > max_documents).select("host", "lines"))
+              .join(limits, "host").where("documents >= least").select("host", "lines"))
     dropped = (shared.join(common, ["host", "lines"])
                .groupBy("row").agg(F.collect_list("lines").alias("dropped_lines"),
                                    F.sum("line_words").alias("dropped_words")))
