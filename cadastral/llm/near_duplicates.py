@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -69,6 +69,37 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
 
 
+def _labelled(docs: DataFrame, order: Column, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """The numbers in ``docs`` with each text's ``print``, and ``(print, first, component)`` of each fingerprint.
+
+    ``first`` is the smallest value of ``order`` among the fingerprint's rows."""
+    others = [name for name in docs.columns if name != "text"]
+
+    def batch(rows) -> dict:
+        return {name: rows.column(name) for name in others} | {
+            "print": [fingerprint(text or "", shingle) for text in rows.column("text").to_pylist()]}
+
+    schema = ", ".join(f"{name} long" for name in [*others, "print"])
+    prints = stored(map_rows(docs, batch, schema), "fingerprints")
+    first = prints.groupBy("print").agg(F.min(order).alias("first"))
+    groups = connected_components(fingerprint_links(prints.select("print"), distance))
+    return prints, (first.join(groups.withColumnRenamed("node", "print"), "print", "left")
+                    .select("print", "first", F.coalesce("component", "print").alias("component")))
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """One row of every group of near-duplicates in ``docs(doc_id, text)`` (same columns as ``docs``).
+
+    It is a row with the group's smallest ``doc_id``; rows without id come last.
+    Rows are told apart by a key of their own, so null and repeated ids neither
+    lose a group nor keep two rows of it."""
+    keyed = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "keyed")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    _, named = _labelled(keyed.select("row", "doc.doc_id", "doc.text"), order, shingle, distance)
+    chosen = named.groupBy("component").agg(F.min("first")["row"].alias("row"))
+    return keyed.join(chosen, "row", "left_semi").select("doc.*")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs(doc_id, text)``.
 
@@ -78,15 +109,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     fingerprint zero and are linked like any other.  Repeated rows stay; a null
     ``doc_id`` gets the component of its fingerprint.  Other columns are
     ignored.  An empty table gives an empty result."""
-    def batch(rows) -> dict:
-        return {"doc_id": rows.column("doc_id"),
-                "print": [fingerprint(text or "", shingle) for text in rows.column("text").to_pylist()]}
-
-    prints = stored(map_rows(docs.select("doc_id", "text"), batch, "doc_id long, print long"), "fingerprints")
-    first = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    groups = connected_components(fingerprint_links(prints.select("print"), distance))
-    named = (first.join(groups.withColumnRenamed("node", "print"), "print", "left")
-             .select("print", "first", F.coalesce("component", "print").alias("component")))
+    prints, named = _labelled(docs.select("doc_id", "text"), F.col("doc_id"), shingle, distance)
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     labels = named.join(smallest, "component").select("print", "component_id")
     return (prints.join(labels, "print")
