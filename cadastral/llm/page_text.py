@@ -30,7 +30,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Elements, and words in class, id or role, that hold anything but the article.
+# Elements, and whole names in class, id or role, that hold anything but the article.
 ASIDE = frozenset("aside button dialog footer form head menu nav select".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -45,11 +45,32 @@ def _key(kind: str, value: str) -> int:
     return xxhash.xxh64_intdigest(f"{kind}{value}".encode(), 42) - (1 << 63)
 
 
+def _articles(tokens: list[re.Match]) -> set[int]:
+    """Where the page's main articles start: article and main elements at least half as long as the longest."""
+    lengths, open_at = {}, []
+    for token in tokens:
+        tag = (token["tag"] or "").lower()
+        if tag in CONTENT and not token["end"]:
+            open_at.append((tag, token.start()))
+        elif tag in CONTENT and tag in (name for name, _ in open_at):
+            while open_at:  # the end closes what was left open inside, too
+                name, start = open_at.pop()
+                lengths[start] = token.end() - start
+                if name == tag:
+                    break
+    lengths.update((start, tokens[-1].end() - start) for _, start in open_at)
+    return {start for start, length in lengths.items() if 2 * length >= max(lengths.values())}
+
+
 def page_tokens(source: str) -> Iterator[tuple[str, str, bool]]:
-    """``(kind, value, in content)`` for the tags (``tag``) and text blocks (``text``) of a page, asides left out."""
+    """``(kind, value, in content)`` for the tags (``tag``) and text blocks (``text``) of a page, asides left out.
+
+    A main article is read wherever it stands, also in a wrapper named like an aside."""
     parts: list[str] = []
     inside, aside, depth = 0, "", 0
-    for token in _TOKEN.finditer(source):
+    tokens = list(_TOKEN.finditer(source))
+    articles = _articles(tokens)
+    for token in tokens:
         tag = (token["tag"] or "").lower()
         if not tag:
             if not token["raw"] and not (token[0][0] == "<" and len(token[0]) > 1) and not aside:
@@ -57,7 +78,8 @@ def page_tokens(source: str) -> Iterator[tuple[str, str, bool]]:
             continue
         if aside:  # skip to the element's end; an article after an unclosed menu ends it too
             depth += (tag == aside) * (-1 if token["end"] else 1)
-            if depth > 0 and not (tag in CONTENT and not token["end"] and aside in ASIDE and not inside):
+            if depth > 0 and token.start() not in articles and not (
+                    tag in CONTENT and not token["end"] and aside in ASIDE and not inside):
                 continue
             aside = ""
             if token["end"]:
@@ -75,8 +97,8 @@ def page_tokens(source: str) -> Iterator[tuple[str, str, bool]]:
             yield "tag", f"{token['end']}{tag} {names}", inside > 0
         if token["end"]:
             inside -= tag in CONTENT and inside > 0
-        elif tag not in VOID and (tag in ASIDE or (tag == "header" and not inside)
-                                  or (tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", names)))):
+        elif tag not in VOID and token.start() not in articles and (tag in ASIDE or (tag == "header" and not inside)
+                                  or (tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(names.split()))):
             aside, depth = tag, 1
         else:
             inside += tag in CONTENT

@@ -27,6 +27,18 @@ def test_page_text(spark):
     assert page_text.page_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<div class='content-sidebar-wrap'>", "</div>"), ("<div class='page no-sidebar'>", "</div>"),
+    ("<section class='widget'>", "<div class='ad'>Buy</div></section>"), ("<main><div id='social'>", "</div></main>"),
+    ("", "<div class='related'><article>Other story</article></div>")])
+def test_wrappers_named_like_asides_keep_the_article(before, after):
+    story = "<p>A story that is told at some length.</p>" * 3
+    want = "\n".join(["A story that is told at some length."] * 3)
+    assert page_text.main_text(f"<body>{before}<article>{story}</article>{after}</body>", set()) == want
+    if "-" in before:  # whole names only
+        assert page_text.main_text(f"<body>{before}{story}{after}</body>", set()) == want
+
+
 @pytest.mark.parametrize("k", [1, 4, 500])
 def test_neighbours_equal_brute_force(spark, k):
     rng = np.random.default_rng(3)
