@@ -24,16 +24,22 @@ _ASSIGN = re.compile(r"""(?:[pP][aA][sS][sS](?:[wW][oO][rR][dD]|[wW][dD])|[sS][e
                      r"""|[aA][pP][iI]_?[kK][eE][yY])["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
 # Character classes with the window length and the bits per character from
-# which a window counts as random.  A window of 20 can reach 4.32 bits.
-CLASSES = (("hex", re.compile(r"[0-9A-Fa-f]{20,}"), 20, 3.0),
-           ("base64", re.compile(r"[A-Za-z0-9+/_-]{20,}"), 20, 3.9))
+# which a window counts as random: 98 of 100 windows of random characters of the
+# class reach it.
+CLASSES = (("hex", re.compile(r"[0-9A-Fa-f]{16,}"), 16, 2.75),
+           ("base32", re.compile(r"[A-Z2-7]{16,}"), 16, 3.15),
+           ("lower-case letters and digits", re.compile(r"[a-z0-9]{16,}"), 16, 3.2),
+           ("letters", re.compile(r"[A-Za-z]{16,}"), 16, 3.3),
+           ("base64", re.compile(r"[A-Za-z0-9+/_-]{16,}"), 16, 3.45))
 
 # Strings that look random but are no secrets: one letter case only (long
-# words), identifiers joined from words, UUIDs, and digits alone.
-ALLOWED = (r"[0-9]+", r"[a-z]+", r"[A-Z]+", r"[A-Z]?[a-z]+(?:[A-Z][a-z]+)*", r"[A-Za-z]+[0-9]{0,4}(?:[_/-]+[A-Za-z]*[0-9]{0,4})*=*",
+# words), identifiers joined from words (also in camel case, with acronyms),
+# UUIDs, and digits alone.
+_WORDS = r"(?:[A-Z]+|[a-z]*(?:[A-Z]{1,5}[a-z]{2,}|As|At|By|In|Is|Of|On|Or|To)*)[0-9]{0,4}"
+ALLOWED = (r"[0-9]+", r"[a-z]+", r"[A-Z]+", rf"{_WORDS}(?:[_/-]+{_WORDS})*=*",
            r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 
 
