@@ -92,6 +92,32 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> bytes:
     return lay_out(blobs, codes[:len(symbols)], np.array([0, len(symbols)]))[0].as_py()
 
 
+def expand_range(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_symbol: int,
+                 start: int, stop: int) -> list[int]:
+    """The ids from place ``start`` up to ``stop`` among those ``symbols`` stand for.
+
+    ``lengths`` are the rules' expansion lengths.  They tell which symbols lie outside the range; these stay as they are."""
+    symbols = symbols.astype("i8")
+    sizes = np.ones(len(symbols), dtype="i8")
+    sizes[symbols >= first_symbol] = lengths[symbols[symbols >= first_symbol] - first_symbol]
+    ends = np.cumsum(sizes)
+    begin = int(np.searchsorted(ends, start, "right"))
+    place = int(ends[begin - 1]) if begin else 0
+    open_symbols = symbols[begin:int(np.searchsorted(ends, stop)) + 1][::-1].tolist()
+    ids = []
+    while open_symbols and place < stop:
+        symbol = open_symbols.pop()
+        size = int(lengths[symbol - first_symbol]) if symbol >= first_symbol else 1
+        if place + size <= start:
+            place += size
+        elif symbol < first_symbol:
+            ids.append(symbol)
+            place += 1
+        else:
+            open_symbols += rules[symbol - first_symbol][::-1].tolist()
+    return ids
+
+
 def encode_parts(encoder: Tokenizer, opening: np.ndarray, parts: list[str]) -> dict[str, bytes]:
     """Ids of each part.  ``opening`` tells which tokens begin with a space.
 
@@ -182,3 +208,37 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     return map_rows(blocks.join(starts, ["shard", "block"]), documents,
                     "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary", rows=1)
+
+
+def read_ranges(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """``doc_id, first, ids`` for every row of ``wanted(doc_id, first, stop)``: a document's ids from ``first`` up to ``stop``.
+
+    Places count from 0 in each document; a null ``first`` is its beginning, a null
+    ``stop`` its end.  Only blocks with such documents are read, and of those only
+    the symbols that the ranges need are expanded.  A document that was written
+    repeatedly is read as often, one that is missing gives no row."""
+    blocks = spark.read.parquet(path)
+    asked = wanted.select(F.col("doc_id").alias("id"), F.greatest(F.lit(0), "first").cast("long").alias("first"),
+                          F.col("stop").cast("long").alias("stop"))
+    found = (blocks.select("shard", "block", F.posexplode("doc_ids").alias("document", "doc_id"))
+             .join(asked, F.col("doc_id").eqNullSafe(F.col("id")))
+             .groupBy("shard", "block").agg(F.collect_list(F.struct("document", "first", "stop")).alias("ranges")))
+
+    def ranges(rows) -> dict:
+        row = rows.to_pylist()[0]
+        header, lengths = np.frombuffer(row["rules"], "<u4"), np.frombuffer(row["rule_lengths"], "<u4")
+        ends, token_ends = [0, *row["symbol_ends"]], [0, *row["token_ends"]]
+        symbols = np.frombuffer(row["symbols"], "<u2" if len(row["symbols"]) == 2 * ends[-1] else "<u4")
+        out: dict[str, list] = {"doc_id": [], "first": [], "ids": []}
+        for one in row["ranges"]:
+            i = one["document"]
+            size = token_ends[i + 1] - token_ends[i]
+            stop = size if one["stop"] is None else min(one["stop"], size)
+            ids = expand_range(symbols[ends[i]:ends[i + 1]], header[1:].reshape(-1, 2), lengths, int(header[0]),
+                               one["first"], stop)
+            out["doc_id"].append(row["doc_ids"][i])
+            out["first"].append(one["first"])
+            out["ids"].append(np.array(ids, "<u4").tobytes())
+        return out
+
+    return map_rows(blocks.join(found, ["shard", "block"]), ranges, "doc_id long, first long, ids binary", rows=1)
