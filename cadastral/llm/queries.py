@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastral.llm import (byte_pairs, disclosure, line_quality, mixing, near_duplicates, nearest, page_text,
-                           repeated_passages, secret_scan, token_files)
+from cadastral.llm import (byte_pairs, collocations, disclosure, lexical_search, line_quality, mixing, near_duplicates,
+                           nearest, page_text, repeated_lines, repeated_passages, secret_scan, token_files)
 from cadastral.llm.frames import table
 from cadastral.session import scratch_path
 
@@ -81,3 +81,19 @@ def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-byte passages that earlier documents have."""
     return (repeated_passages.remove_repeated_passages(table(spark, folder, "documents"), length=50)
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def document_unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that a later document has, where three or more share them."""
+    return (repeated_lines.remove_repeated_lines(table(spark, folder, "documents"))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest two- and three-word phrases of each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each benchmark item in their terms."""
+    return lexical_search.lexical_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
