@@ -1,7 +1,7 @@
 """Size-code imputation for companies whose size is missing or not stated.
 
-The registry's size code (``01`` micro, ``03`` small, ``05`` other) is
-missing on some rows or stated as ``00``.  It correlates with the legal form,
+The registry's size code (such as ``01`` micro or ``03`` small) is missing on
+some rows or given as ``00``; every other code counts as stated.  It correlates with the legal form,
 the responsible person's role and, above all, the share capital.  The model
 is a backed-off frequency table learned with grouped aggregations: for each
 feature cell the likeliest known size code.  A cell's shares are blended with
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from cadastral.operators.profiles import is_finite
 from cadastral.session import checkpoint_root
 
-KNOWN_SIZES = ("01", "03", "05")
-UNSTATED = ("00",)
+UNSTATED = "00"
+MAX_CODES = 100       # the most frequent stated codes; the model guesses no other
 PRIOR_ROWS = 50.0     # rows that the coarser cell's shares weigh as much as
 
 LEVELS = (
@@ -51,34 +51,41 @@ def _grouping_id(keys: tuple[str, ...]) -> int:
     return sum(1 << (len(FEATURES) - 1 - i) for i, name in enumerate(FEATURES) if name not in keys)
 
 
+def is_stated(size: str = "cod_porte") -> Column:
+    """Whether a row states a size code."""
+    return F.coalesce(F.col(size) != UNSTATED, F.lit(False))
+
+
 def fit_size_model(companies: DataFrame, prior_rows: float = PRIOR_ROWS) -> tuple[list[DataFrame], str | None]:
     """Per level the likeliest size of every feature cell, and the most frequent size of all.
 
     All levels are counted in one aggregation, as grouping sets told apart by
     ``grouping_id()``; the small table of counts is checkpointed once."""
-    known = _features(companies).where(F.col("cod_porte").isin(*KNOWN_SIZES))
+    known = _features(companies).where(is_stated())
     checkpoint_root(companies.sparkSession)
+    codes = sorted(row.cod_porte for row in known.groupBy("cod_porte").count()
+                   .orderBy(F.desc("count"), "cod_porte").limit(MAX_CODES).collect())
+    if not codes:
+        return [], None
     counts = known.groupingSets([[], *map(list, LEVELS)], *FEATURES).agg(
         F.grouping_id().alias("gid"),
-        *[F.count_if(F.col("cod_porte") == size).alias(f"n{size}") for size in KNOWN_SIZES]).checkpoint()
+        *[F.count_if(F.col("cod_porte") == code).alias(f"n{place}") for place, code in enumerate(codes)]).checkpoint()
     top = counts.where(F.col("gid") == _grouping_id(())).first()
-    total = sum(top[f"n{size}"] for size in KNOWN_SIZES) if top else 0
-    if not total:
-        return [], None
-    rows = reduce(Column.__add__, [F.col(f"n{size}") for size in KNOWN_SIZES])
+    places = range(len(codes))
+    total = sum(top[f"n{place}"] for place in places)
+    rows = reduce(Column.__add__, [F.col(f"n{place}") for place in places])
     coarser, model = None, []
     for i, keys in reversed(list(enumerate(LEVELS))):
         cells = counts.where(F.col("gid") == _grouping_id(keys))
         cells = cells.join(coarser, list(LEVELS[i + 1])) if coarser else cells.withColumns(
-            {f"prior{size}": F.lit(top[f"n{size}"] / total) for size in KNOWN_SIZES})
-        shares = {size: (F.col(f"n{size}") + prior_rows * F.col(f"prior{size}")) / (rows + prior_rows)
-                  for size in KNOWN_SIZES}
+            {f"prior{place}": F.lit(top[f"n{place}"] / total) for place in places})
+        shares = [(F.col(f"n{place}") + prior_rows * F.col(f"prior{place}")) / (rows + prior_rows) for place in places]
         # among equally likely codes the smallest
-        best = F.array_max(F.array(*[F.struct(share.alias("share"), F.lit(-place).alias("place"), F.lit(size).alias("size"))
-                                     for place, (size, share) in enumerate(shares.items())]))
+        best = F.array_max(F.array(*[F.struct(share.alias("share"), F.lit(-place).alias("place"), F.lit(codes[place]).alias("size"))
+                                     for place, share in enumerate(shares)]))
         model.insert(0, cells.select(*keys, best["size"].alias(f"guess{i}")))
-        coarser = cells.select(*keys, *[share.alias(f"prior{size}") for size, share in shares.items()])
-    return model, max(KNOWN_SIZES, key=lambda size: top[f"n{size}"])
+        coarser = cells.select(*keys, *[share.alias(f"prior{place}") for place, share in enumerate(shares)])
+    return model, codes[max(places, key=lambda place: top[f"n{place}"])]
 
 
 def predict_size(companies: DataFrame, model: list[DataFrame], default: str | None) -> DataFrame:
@@ -95,7 +102,7 @@ def impute_size_codes(companies: DataFrame, prior_rows: float = PRIOR_ROWS) -> D
     it is known, else the model's guess) and ``imputed`` (whether it was
     filled in)."""
     scored = predict_size(companies, *fit_size_model(companies, prior_rows))
-    missing = F.col("cod_porte").isNull() | F.col("cod_porte").isin(*UNSTATED)
+    missing = ~is_stated()
     return scored.select(
         "cnpj", "razao_social", "natureza_juridica", "qualificacao_responsavel", "capital_social", "cod_porte",
         F.when(missing, F.col("predicted_porte")).otherwise(F.col("cod_porte")).alias("cod_porte_imputed"),
@@ -111,7 +118,7 @@ def imputation_holdout_accuracy(companies: DataFrame, folds: int = 5,
     scored on it.  One row per true size code: ``cod_porte, held_out_rows,
     correct, accuracy``, plus the majority-class rate as ``baseline`` (the
     accuracy of always guessing the most frequent training code)."""
-    known = companies.where(F.col("cod_porte").isin(*KNOWN_SIZES))
+    known = companies.where(is_stated())
     held = F.pmod(F.xxhash64("cnpj", "razao_social"), F.lit(folds)) == 0
     train, test = known.where(~held), known.where(held)
     model, default = fit_size_model(train, prior_rows)

@@ -23,7 +23,7 @@ from cadastral.operators.indicators import gold_indicators, view_foreign_partner
 from cadastral.operators.refine import silver_companies, silver_partners
 from cadastral.operators.reports import layer_inspection, preview, previews_table, view_counts
 from cadastral.schemas import COMPANIES, ENTITIES, GOLD_TABLE, PARTNERS, Entity
-from cadastral.sources.archives import extract_members, zip_member_filter, zip_scan
+from cadastral.sources.archives import extract_members, extracted_files, zip_member_filter, zip_scan
 from cadastral.sources.jdbc import jdbc_overwrite, jdbc_read, key_ranges
 from cadastral.sources.landing import (
     DISCOVERY_SUFFIXES,
@@ -45,6 +45,13 @@ class CorruptArchives(RuntimeError):
     """Raised when archives could not be read and the caller did not ask to skip them."""
 
 
+def require_readable(extracted: DataFrame) -> None:
+    """Fail, naming some of them, if the extraction report lists unreadable archives."""
+    bad = extracted.where(F.col("member").isNull()).select("archive").take(20)
+    if bad:
+        raise CorruptArchives("unreadable archives, among them: " + ", ".join(r.archive for r in bad))
+
+
 # ---- bronze -----------------------------------------------------------------
 
 def skipped_landing_names(files: DataFrame, archives: DataFrame | None = None) -> DataFrame:
@@ -276,10 +283,9 @@ def end_to_end_run(archives: DataFrame, landed: DataFrame, root_dir: str, jdbc_u
     landing = f"{root_dir}/landing"
     report_path = table_overwrite(extract_members(archives, landing), f"{root_dir}/reports/extracted", fmt)
     extracted = spark.read.format(fmt).load(report_path)
-    bad = extracted.where(F.col("member").isNull()).select("archive").collect()
-    if bad and not skip_corrupt:
-        raise CorruptArchives("unreadable archives: " + ", ".join(r.archive for r in bad))
-    members = (read_landing_folder(spark, landing) if extracted.where(F.col("member").isNotNull()).take(1)
+    if not skip_corrupt:
+        require_readable(extracted)
+    members = (extracted_files(spark, landing) if extracted.where(F.col("member").isNotNull()).take(1)
                else landed.where(F.lit(False)))
     files = landed.select("path", "modification_time", "length", "content").unionByName(members)
     bronze = bronze_job(files, f"{root_dir}/bronze", fmt)

@@ -69,14 +69,14 @@ def _publish(spark: SparkSession, table_path: str, version: str) -> None:
 
 
 def table_overwrite(df: DataFrame, table_path: str, fmt: str = "parquet",
-                    options: dict[str, str] | None = None) -> str:
-    """Write ``df`` as the new version of the table at ``table_path``.
+                    options: dict[str, str] | None = None, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as the new version of the table at ``table_path``, in folders by ``partition_by``.
 
     Returns the version folder.  Runs the write (an action)."""
     spark = df.sparkSession
     version = f"_v{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
     target = f"{table_path.rstrip('/')}/{version}"
-    writer = df.write.format(fmt).mode("errorifexists")
+    writer = df.write.format(fmt).mode("errorifexists").partitionBy(*partition_by)
     if options:
         writer = writer.options(**options)
     writer.save(target)

@@ -69,15 +69,15 @@ def test_manifest_and_members(spark, folder, rows):
 def test_extract_lands_exact_bytes(spark, folder, rows, scratch):
     landing_dir = os.path.join(scratch, "landing")
     report = zips.extract_members(read(spark, folder, "archives"), landing_dir).collect()
+    landed = {(r.path, bytes(r.content)) for r in zips.extracted_files(spark, landing_dir).collect()}
     for a in rows:
         zf = _open(a["content"])
         if zf is None:
             assert any(r.archive == a["path"] and r.member is None for r in report)
             continue
         for info in zf.infolist():
-            if _good(info.filename):
-                with open(os.path.join(landing_dir, info.filename), "rb") as fh:
-                    assert fh.read() == zf.read(info)
+            if _good(info.filename) and info.file_size:
+                assert (info.filename, zf.read(info)) in landed
     assert not [f for _, _, fs in os.walk(landing_dir) for f in fs if f.endswith(".partial")]
 
 
@@ -123,7 +123,20 @@ def test_odd_archives_are_reported_and_stay_inside_the_folder(spark, scratch):
         ("locked.zip", None, "error"), ("outside.zip", "../../b.EMPRECSV", "ok")}
     landed = zips.extract_members(archives, f"file:{scratch}/deep/landing").collect()
     assert {tuple(r) for r in landed} == {("locked.zip", None, None), ("outside.zip", "../../b.EMPRECSV", 2)}
-    assert os.listdir(f"{scratch}/deep/landing") == ["b.EMPRECSV"]
+    assert [r.path for r in zips.extracted_files(spark, f"{scratch}/deep/landing").collect()] == ["-../-../b.EMPRECSV"]
+    assert os.listdir(scratch) == ["deep"] and os.listdir(f"{scratch}/deep") == ["landing"]
+
+
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_members_of_equal_name_are_all_kept(spark, scratch):
+    """Made-up archives: two hold a member of one name, and one of them holds it twice."""
+    archives = spark.createDataFrame([("a.zip", _zip(("K.EMPRECSV", "1"), ("K.EMPRECSV", "22"))),
+                                      ("b.zip", _zip(("K.EMPRECSV", "333"), ("../K.EMPRECSV", "4"), ("_K.EMPRECSV", "5")))],
+                                     "path string, content binary")
+    landed = zips.extract_members(archives, f"{scratch}/landing").collect()
+    assert sorted(r.length for r in landed) == [1, 1, 1, 2, 3]
+    assert sorted((r.path, bytes(r.content)) for r in zips.extracted_files(spark, f"{scratch}/landing").collect()) == [
+        ("-../K.EMPRECSV", b"4"), ("-_K.EMPRECSV", b"5"), ("K.EMPRECSV", b"1"), ("K.EMPRECSV", b"22"), ("K.EMPRECSV", b"333")]
 
 
 def test_unwritable_folder_fails_the_job(spark, scratch):

@@ -2,28 +2,28 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from cadastral.operators.imputation import KNOWN_SIZES, capital_band, fit_size_model, impute_size_codes, predict_size
+from cadastral.operators.imputation import capital_band, fit_size_model, impute_size_codes, is_stated, predict_size
 from cadastral.operators.refine import silver_companies
 from tests.conftest import read
 
 
 def test_imputation_fills_only_missing_codes(spark, sf001):
-    companies = silver_companies(read(spark, sf001, "empresas"))
-    out = impute_size_codes(companies)
-    assert out.count() == companies.count()
-    rows = out.collect()
+    companies = silver_companies(read(spark, sf001, "empresas_porte"))
+    rows = impute_size_codes(companies).collect()
+    assert len(rows) == companies.count()
+    stated = {r.cod_porte for r in rows} - {None, "00"}
     for r in rows:
         missing = r.cod_porte is None or r.cod_porte == "00"
         assert r.imputed == missing
         assert r.cod_porte_imputed == (r.cod_porte if not missing else r.cod_porte_imputed)
         if missing:
-            assert r.cod_porte_imputed in KNOWN_SIZES
+            assert r.cod_porte_imputed in stated
 
 
 def test_model_is_the_majority_per_cell(spark, sf001):
     companies = silver_companies(read(spark, sf001, "empresas"))
     model, _ = fit_size_model(companies, prior_rows=0)
-    known = companies.where(F.col("cod_porte").isin(*KNOWN_SIZES)).withColumn("capital_band", capital_band())
+    known = companies.where(is_stated()).withColumn("capital_band", capital_band())
     counts = defaultdict(Counter)
     for r in known.select("capital_band", "cod_porte").collect():
         counts[r.capital_band][r.cod_porte] += 1
@@ -35,7 +35,7 @@ def test_model_is_the_majority_per_cell(spark, sf001):
 def test_held_out_accuracy_beats_majority_baseline(spark, data_root):
     import os
     companies = silver_companies(read(spark, os.path.join(data_root, "sf0.1"), "empresas"))
-    known = companies.where(F.col("cod_porte").isin(*KNOWN_SIZES))
+    known = companies.where(is_stated())
     held = F.pmod(F.xxhash64("cnpj", "razao_social"), F.lit(5)) == 0
     train, test = known.where(~held), known.where(held)
     model, default = fit_size_model(train)
@@ -46,6 +46,18 @@ def test_held_out_accuracy_beats_majority_baseline(spark, data_root):
     assert total > 0 and hits >= baseline
 
 
+def test_hidden_codes_come_back(spark, data_root):
+    import os
+    companies = silver_companies(read(spark, os.path.join(data_root, "sf0.1"), "empresas_porte"))
+    hidden = is_stated() & (F.pmod(F.xxhash64("*"), F.lit(10)) == 0)
+    marked = companies.withColumn("hide", hidden)
+    kept = marked.withColumn("razao_social", F.when(F.col("hide"), F.col("cod_porte"))) \
+        .withColumn("cod_porte", F.when(~F.col("hide"), F.col("cod_porte")))
+    found = impute_size_codes(kept.drop("hide")).where("razao_social IS NOT NULL")
+    rows, right = found.agg(F.count("*"), F.count_if(F.col("cod_porte_imputed") == F.col("razao_social"))).first()
+    assert rows > 4000 and right >= 0.75 * rows
+
+
 def test_holdout_report_is_consistent(spark, sf001):
     from cadastral.operators.imputation import imputation_holdout_accuracy
     companies = silver_companies(read(spark, sf001, "empresas"))

@@ -1,3 +1,4 @@
+import random
 import os
 import re
 from collections import Counter
@@ -161,14 +162,27 @@ def test_jvm_field_count_equals_reference_loop(spark, folder):
     assert all(r.n == split_count(r.line) for r in rows)
 
 
-def test_lines_of_any_width_load(spark):
-    """Made-up files: one line has more fields than the CSV parser takes."""
-    wide = ";".join(['"1"', '"a;b"'] + ["x"] * 21_000)
+def test_length_does_not_change_how_a_line_is_read(spark):
+    """Made-up lines full of quotes and backslashes, each with a short and with a very long last field."""
+    rng = random.Random(6)
+    starts = ["".join(rng.choices('"\\;a ', k=rng.randint(1, 25))) for _ in range(1000)]
+    lines = spark.createDataFrame([(i, f'{start};"";x{"y" * n}') for i, start in enumerate(starts) for n in (0, 25_000)], "i int, line string")
+    rows = landing.parse_records(lines, COMPANIES).collect()
+    read_as = {}
+    for row in rows:
+        read_as.setdefault(row.i, set()).add(tuple(value and value.rstrip("y") for value in row[1:]))
+    assert len(rows) == 2000 and all(len(values) == 1 for values in read_as.values())
+
+
+@pytest.mark.parametrize("extra", [21_000, 1_000_100])
+def test_lines_of_any_width_load(spark, extra):
+    """Made-up files: one line has many fields, also more than the CSV parser takes."""
+    wide = ";".join(['"1"', '"a;b"'] + ["x"] * extra)
     files = spark.createDataFrame([(f"A{i}.EMPRECSV", f"{wide}\n2;b;c;d;e;f;g\n".encode()) for i in range(8)],
                                   "path string, content binary")
     rows = landing.csv_scan_companies(files)
     assert {tuple(r)[1:5] for r in rows.collect()} == {("1", "a;b", "x", "x"), ("2", "b", "c", "d")}
-    assert {tuple(r)[1:] for r in landing.field_count_mismatches(files).collect()} == {(1, 21_002, 7)}
+    assert {tuple(r)[1:] for r in landing.field_count_mismatches(files).collect()} == {(1, extra + 2, 7)}
     spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
     try:
         assert rows.select(F.spark_partition_id()).distinct().count() > 1

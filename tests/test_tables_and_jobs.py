@@ -1,12 +1,15 @@
+import io
 import os
+import zipfile
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cadastral.operators.indicators import gold_from_raw
 from cadastral.plans import jobs
-from cadastral.schemas import COMPANIES, PARTNERS
+from cadastral.schemas import COMPANIES, FILES_DDL, PARTNERS
 from cadastral.sources.landing import NothingDiscovered, csv_scan
 from cadastral.sources.tables import table_overwrite, table_scan
 from tests.conftest import read
@@ -89,6 +92,21 @@ def test_end_to_end_run(spark, sf001, scratch):
     assert {m for m in landed_members if m.endswith((".SOCIOCSV", ".EMPRECSV", ".CSV"))} <= loaded
 
 
+def test_files_of_one_name_all_count(spark, scratch):
+    """Made-up archives that hold a member of the same name, which a landed file has, too."""
+    def archive(path, content):
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as zf:
+            zf.writestr("K.EMPRECSV", content)
+        return path, datetime(2025, 6, 14), 1, buffer.getvalue()
+    archives = spark.createDataFrame([archive("a.zip", "1;A\n"), archive("b.zip", "2;B\n")], FILES_DDL)
+    landed = [("K.EMPRECSV", b"3;C\n"), ("P.SOCIOCSV", b"1;2;X\n2;2;X\n3;2;X\n")]
+    files = spark.createDataFrame([(path, datetime(2025, 6, 14), 1, content) for path, content in landed], FILES_DDL)
+    result = jobs.end_to_end_run(archives, files, f"{scratch}/run", "jdbc:derby:memory:cadastral_names;create=true",
+                                 {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    assert {r.cnpj for r in result.exported.collect()} == {"1", "2", "3"}
+
+
 def test_folder_load_equals_table_load(spark, odd, scratch):
     files = read(spark, odd, "landed_files")
     landing_dir = os.path.join(scratch, "landing")
