@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastral.operators import cleansing, indicators, ownership, people, profiles, quality, reach, reports, sketches
+from cadastral.operators import (cleansing, cliques, dependencies, documents, history, indicators, influence, names, outliers,
+                                 ownership, people, profiles, quality, reach, reports, sketches)
 from cadastral.operators.imputation import impute_size_codes, imputation_holdout_accuracy as holdout
 from cadastral.operators.refine import silver_companies, silver_partners
 from cadastral.plans import jobs
@@ -23,9 +24,10 @@ from cadastral.session import scratch_path
 from cadastral.sources import archives as zips
 from cadastral.sources import landing
 from cadastral.sources.tables import table_overwrite, table_scan
+from cadastral.streaming import alerts
 
 from cadastral.functions.sql import decimal_comma_sql, foreign_sql, lenient_int_sql
-from cadastral.schemas import COMPANIES, DISCOVERY_SUFFIXES, PARTNERS
+from cadastral.schemas import COMPANIES, DISCOVERY_SUFFIXES, FILES_DDL, PARTNERS
 
 EMBEDDED_JDBC_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
@@ -326,13 +328,13 @@ def sampled_companies(spark, folder, fraction: float = 0.01, seed: int = 42):
 
 
 def size_code_imputation(spark, folder):
-    """Companies with missing or '00' size codes filled in by the size model."""
-    return impute_size_codes(_silver(spark, folder)[0])
+    """Companies of the second register, missing or '00' size codes filled in by the size model."""
+    return impute_size_codes(silver_companies(read_snapshot_table(spark, folder, "empresas_porte")))
 
 
 def imputation_holdout_accuracy(spark, folder):
-    """Accuracy of the size model on held-out companies with known size."""
-    return holdout(_silver(spark, folder)[0])
+    """Accuracy of the size model on held-out companies of the second register."""
+    return holdout(silver_companies(read_snapshot_table(spark, folder, "empresas_porte")))
 
 
 def ownership_depth_distribution(spark, folder):
@@ -386,6 +388,46 @@ def ownership_cycles(spark, folder):
     return ownership.ownership_cycles(corporate_ownership_edges(spark, folder))
 
 
+def owner_influence(spark, folder):
+    """How much every company on an ownership edge controls, directly and through others."""
+    return influence.owner_influence(corporate_ownership_edges(spark, folder))
+
+
+def close_knit_groups(spark, folder, min_shared: int = 2):
+    """Groups of companies held together by triangles of shared partners."""
+    return cliques.close_knit_groups(company_interlocks(spark, folder), min_shared)
+
+
+def person_name_variants(spark, folder, min_similarity: float = 0.7):
+    """Pairs of spellings that probably name one person."""
+    return names.person_name_variants(_raw(spark, folder)[1], min_similarity)
+
+
+def column_dependencies(spark, folder, max_exceptions: float = 0.01):
+    """Columns of either raw table that others determine, with the number of exceptions."""
+    found = [dependencies.column_dependencies(table, max_exceptions).select(F.lit(name).alias("table"), "*")
+             for name, table in zip(("empresas", "socios"), _raw(spark, folder))]
+    return found[0].unionByName(found[1])
+
+
+def unusual_companies(spark, folder, seed: int = 42):
+    """Every company with a score of how much it stands out."""
+    return outliers.unusual_companies(*_silver(spark, folder), seed=seed)
+
+
+def company_history(spark, folder):
+    """Partner roles of every company over time, as versions, with its acquisitions in each.
+
+    The joining months serve as snapshots.  Those of December arrive last and take their places in time."""
+    socios = _raw(spark, folder)[1]
+    states, path = history.role_states(socios), scratch_path(spark, "history")
+    late = F.month("snapshot") == 12
+    history.add_snapshots(spark, path, states.where(~late))
+    versions = history.add_snapshots(spark, path, states.where(late))
+    return history.with_acquisitions(versions, socios).select(
+        "cnpj", "valid_from", "valid_to", F.col("state").alias("qualificacoes"), "acquisitions")
+
+
 # ---- landing folder and archives ---------------------------------------------
 
 _DISCOVERED_SQL = ("(path NOT LIKE '%/%' AND ("
@@ -499,15 +541,15 @@ def layer_inspection(spark, folder, show: bool = True):
 
 # ---- jobs that write ------------------------------------------------------------
 
-def archive_extract(spark, folder, skip_corrupt: bool = True):
+def archive_extract(spark, folder, skip_corrupt: bool = False):
     """Extract selected members into a fresh landing folder; the report of
     what was landed (and of unreadable archives) is stored and returned."""
     root = scratch_path(spark, "archive-extract")
     report = table_overwrite(zips.extract_members(_archives(spark, folder), f"{root}/landing"),
                              f"{root}/reports/extracted")
     out = spark.read.parquet(report)
-    if not skip_corrupt and not out.where(F.col("member").isNull()).isEmpty():
-        raise jobs.CorruptArchives("unreadable archives found")
+    if not skip_corrupt:
+        jobs.require_readable(out)
     return out
 
 
@@ -566,7 +608,7 @@ def jdbc_export_gold(spark, folder):
     return exported
 
 
-def end_to_end_run(spark, folder, skip_corrupt: bool = True):
+def end_to_end_run(spark, folder, skip_corrupt: bool = False):
     """Archives and landed files through every layer to a database table."""
     url, props = jdbc_url(spark)
     result = jobs.end_to_end_run(_archives(spark, folder), _files(spark, folder),
@@ -582,6 +624,21 @@ def gold_all_sources(spark, folder):
     return indicators.gold_indicators(silver_companies(companies), silver_partners(partners))
 
 
+def company_documents(spark, folder, page_size: int = 1000):
+    """Store a lookup document per company, its partner list in pages; returns all pages."""
+    return documents.store_documents(documents.company_documents(*_silver(spark, folder), page_size),
+                                     scratch_path(spark, "documents"))
+
+
+def target_alerts(spark, folder):
+    """Watch the landed files and store one alert per company when they first make it a target company."""
+    # a stream accepts a table that is a single file only as a match of a pattern
+    files = spark.readStream.schema(FILES_DDL).parquet(f"{folder.rstrip('/')}/landed_files.parque[t]")
+    root = scratch_path(spark, "alerts")
+    alerts.start_alert_stream(files, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return alerts.stored_alerts(spark, f"{root}/table")
+
+
 # ---- cleansing and refresh ---------------------------------------------------------
 
 def registry_cleanse(spark, folder):
