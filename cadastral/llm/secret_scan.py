@@ -4,7 +4,7 @@ Random keys have no fixed form, but their characters are spread evenly.  For
 every candidate string the scan slides a window over each run of one character
 class and keeps the window's Shannon entropy up to date from the counts of the
 character that enters and the one that leaves.  Windows at or above the class's
-threshold are marked, unless the string is on the allow list.
+threshold are marked, unless the string is on the allow list or reads like words.
 """
 
 from __future__ import annotations
@@ -43,6 +43,44 @@ ALLOWED = (r"[0-9]+", r"[a-z]+", r"[A-Z]+", rf"{_WORDS}(?:[_/-]+{_WORDS})*=*",
            r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 
 
+# The letter pairs that words are mostly made of; two random letters are one of them in a fifth of cases.
+WORD_PAIRS = frozenset("""
+th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne
+ea ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge
+ie wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl ig tu ev ld ry mp fe bl
+ab gh ty op wo sa ay ex ke fr oo av ag if ap gr od bo sp rd do uc bu ei ov by rm ep cr sc ip pt ub um up qu ck ey ew wn
+cl au dr bs gi rk ef lt
+""".split())
+_LETTERS = re.compile("[A-Za-z]{2,}")
+_RUNS = re.compile("[A-Z]*[a-z]+|[A-Z]+")
+_UNIT = re.compile("(?<=[0-9])(?:x(?=[0-9])|[GKMT]B)")  # as in 1920x1080 or 16GB
+
+
+def reads_like_words(string: str) -> bool:
+    """Whether a string is made of words and numbers, in whatever way they are joined.
+
+    It is if its letters stand in runs of three and a half or more on average, and at least three in five
+    neighbours among them are :data:`WORD_PAIRS`.  A capital after a small letter begins a run.  Strings whose letters all are hexadecimal digits say nothing; of dates and sizes, joined by separators, hardly any
+    letters are left."""
+    string = _UNIT.sub("", string)
+    runs = _RUNS.findall(string)
+    letters = [part.lower() for part in _LETTERS.findall(string)]
+    if not set("".join(letters)) - set("abcdef"):
+        return sum(map(str.isalpha, string)) < 4 and not string.isalnum()
+    pairs = [part[i:i + 2] for part in letters for i in range(len(part) - 1)]
+    return (2 * sum(map(len, runs)) >= 7 * len(runs)
+            and 5 * sum(pair in WORD_PAIRS for pair in pairs) >= 3 * len(pairs))
+
+
+def _whole_parts(text: str, start: int, end: int) -> str:
+    """A range of ``text`` with the letters and digits around it, so that words at its ends are whole."""
+    while start and text[start - 1].isalnum():
+        start -= 1
+    while end < len(text) and text[end].isalnum():
+        end += 1
+    return text[start:end]
+
+
 def known_secrets(text: str) -> list[Span]:
     """Credentials of known form: assignments, access keys, long hexadecimal strings."""
     spans = [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 12]
@@ -81,13 +119,13 @@ def random_strings(text: str, allowed: re.Pattern) -> list[Span]:
         ranges = sorted((candidate.start() + m.start() + start, candidate.start() + m.start() + end)
                         for _, form, window, threshold in CLASSES for m in form.finditer(candidate[0])
                         if not allowed.fullmatch(m[0]) for start, end in random_runs(m[0], window, threshold))
-        reached = -1
+        merged: list[tuple[int, int]] = []
         for start, end in ranges:  # ranges of several classes may overlap
-            if start <= reached:
-                spans[-1] = ("entropy", spans[-1][1], max(end, reached))
+            if merged and start <= merged[-1][1]:
+                merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
             else:
-                spans.append(("entropy", start, end))
-            reached = spans[-1][2]
+                merged.append((start, end))
+        spans += [("entropy", start, end) for start, end in merged if not reads_like_words(_whole_parts(text, start, end))]
     return spans
 
 
