@@ -44,15 +44,18 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
     The total is ``budget_share`` of all tokens; a leaf can fill ``tokens *
     max_epochs``.  ``weights`` holds by level the weight of each node name
     among its siblings; a name that isn't listed weighs 1."""
-    given = None
+    given, weight_of = None, {}
+    for level in levels:
+        weight_of[level] = F.lit(1.0)
+        for name, value in weights.get(level, {}).items():
+            weight_of[level] = F.when(F.col(level) == name, float(value)).otherwise(weight_of[level])
+    # what lies below a node of weight zero gives nothing, so it is no capacity of the nodes above either
+    drawable = leaves.where(F.least(*weight_of.values(), F.lit(1.0)) > 0)
     for depth, level in enumerate(levels, 1):
         parent, here = levels[:depth - 1], levels[:depth]
-        weight = F.lit(1.0)
-        for name, value in weights.get(level, {}).items():
-            weight = F.when(F.col(level) == name, float(value)).otherwise(weight)
-        nodes = (leaves.groupBy(*here).agg(F.sum("tokens").alias("tokens"))
-                 .withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs))).withColumn("weight", weight)
-                 .where("weight > 0 AND capacity > 0"))
+        nodes = (drawable.groupBy(*here).agg(F.sum("tokens").alias("tokens"))
+                 .withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs))).withColumn("weight", weight_of[level])
+                 .where("capacity > 0"))
         if given is None:  # the tree's top
             total = leaves.groupBy().agg(F.sum("tokens").alias("total"))
             nodes = nodes.withColumn("given", F.lit(budget_share) * total.scalar())
