@@ -313,12 +313,15 @@ def partner_tenure_by_size(spark, folder):
     """Approximate years since joining of partners, per company size code.
 
     Measured at the newest snapshot date in the landed files' names, whose
-    token holds the last digit of the year, the month and the day."""
+    token holds the last digit of the year, the month and the day.  The year is the
+    last one with that digit when the file arrived."""
     from cadastral.functions import snapshot_token
 
     e, s = _raw(spark, folder)
-    token = _files(spark, folder).agg(F.max(snapshot_token("path"))).first()[0]
-    as_of = f"202{token[1]}-{token[2:4]}-{token[4:6]}" if token else None
+    token, arrived = snapshot_token("path"), F.year("modification_time")
+    year = arrived - F.pmod(arrived - F.substring(token, 2, 1).cast("int"), F.lit(10))
+    day = F.concat_ws("-", year, F.substring(token, 3, 2), F.substring(token, 5, 2))
+    as_of = _files(spark, folder).where(token.isNotNull()).agg(F.max(day)).first()[0]
     return sketches.partner_tenure_by_size(silver_companies(e), s, as_of)
 
 
