@@ -15,8 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastral.operators import (cleansing, cliques, dependencies, documents, history, indicators, influence, names, outliers,
-                                 ownership, people, profiles, quality, reach, reports, sketches)
+from cadastral.operators import (beneficiaries, cleansing, cliques, dependencies, documents, history, indicators, influence, names,
+                                 outliers, ownership, people, profiles, quality, reach, reports, sketches)
 from cadastral.operators.imputation import impute_size_codes, imputation_holdout_accuracy as holdout
 from cadastral.operators.refine import silver_companies, silver_partners
 from cadastral.plans import jobs
@@ -396,6 +396,11 @@ def owner_influence(spark, folder):
     return influence.owner_influence(corporate_ownership_edges(spark, folder))
 
 
+def beneficial_owners(spark, folder, min_share: float = 0.25):
+    """The people who ultimately hold a quarter or more of a company, directly or through corporate owners."""
+    return beneficiaries.beneficial_owners(_raw(spark, folder)[1], min_share)
+
+
 def close_knit_groups(spark, folder, min_shared: int = 2):
     """Groups of companies held together by triangles of shared partners."""
     return cliques.close_knit_groups(company_interlocks(spark, folder), min_shared)
