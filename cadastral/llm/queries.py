@@ -55,7 +55,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, and the terms that reveal it."""
-    return disclosure.disclosure_scan(table(spark, folder, "documents"))
+    return disclosure.disclosure_scan(table(spark, folder, "documents")).drop("text_hash")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
