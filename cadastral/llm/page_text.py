@@ -5,7 +5,8 @@ changing content.  Tokens (tags with their attributes' names, and text blocks)
 that occur equally often on every page of the host share an occurrence vector
 and form an equivalence class.  Classes that are large, frequent and in the same
 order on every page make up the template; what lies between their tokens are
-slots.  A page's text is what its content slots hold.
+slots.  A page's text is what its content slots hold.  Pages that tell the same
+story count once, so that a story with many copies does not become template.
 """
 
 from __future__ import annotations
@@ -36,22 +37,40 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright disqus footer login menu modal nav navbar navigation newsletter notice popup "
     "promo recommended related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# First parts of names of elements that never hold the story, though what they hold may be article elements.
+REMARKS = frozenset("comment comments disqus recommended related replies respond".split())
 CONTENT = frozenset(["article", "main"])
 
-Block = tuple[str, bool]  # text, and whether it stands in an article or main element
-
 
 def _key(kind: str, value: str) -> int:
     return xxhash.xxh64_intdigest(f"{kind}{value}".encode(), 42) - (1 << 63)
 
 
+def _names(token: re.Match) -> str:
+    """Class, id and role of a tag, in lower case."""
+    return " ".join(filter(None, (name for found in _NAMES.findall(token["attributes"]) for name in found))).lower()
+
+
+def _starts_with(names: str, words: frozenset[str]) -> bool:
+    return any(re.split("[-_]", name)[0] in words for name in names.split())
+
+
 def _articles(tokens: list[re.Match]) -> set[int]:
-    """Where the page's main articles start: article and main elements at least half as long as the longest."""
+    """Where the page's main articles start: article and main elements at least half as long as the longest.
+
+    Readers' comments and related stories are none, however long."""
     lengths, open_at = {}, []
+    remarks, depth = "", 0
     for token in tokens:
         tag = (token["tag"] or "").lower()
+        if tag and remarks:
+            depth += (tag == remarks) * (-1 if token["end"] else 1)
+            remarks = remarks if depth else ""
+        elif tag and not token["end"] and tag not in INLINE | VOID | {"html", "body"} and _starts_with(_names(token), REMARKS):
+            remarks, depth = tag, 1
         if tag in CONTENT and not token["end"]:
-            open_at.append((tag, token.start()))
+            if not remarks:
+                open_at.append((tag, token.start()))
         elif tag in CONTENT and tag in (name for name, _ in open_at):
             while open_at:  # the end closes what was left open inside, too
                 name, start = open_at.pop()
@@ -62,12 +81,18 @@ def _articles(tokens: list[re.Match]) -> set[int]:
     return {start for start, length in lengths.items() if 2 * length >= max(lengths.values())}
 
 
-def page_tokens(source: str) -> Iterator[tuple[str, str, bool]]:
-    """``(kind, value, in content)`` for the tags (``tag``) and text blocks (``text``) of a page, asides left out.
+def page_tokens(source: str) -> Iterator[tuple[str, str, int | None]]:
+    """``(kind, value, place)`` for the tags (``tag``) and text blocks (``text``) of a page, asides left out.
 
+    ``place`` is the number of the article element around it, 0 for the rest of a main element, else None.
     A main article is read wherever it stands, also in a wrapper named like an aside."""
     parts: list[str] = []
-    inside, aside, depth = 0, "", 0
+    inside: list[str] = []
+    aside, depth, number = "", 0, 0
+
+    def place() -> int | None:
+        return number if "article" in inside else 0 if inside else None
+
     tokens = list(_TOKEN.finditer(source))
     articles = _articles(tokens)
     for token in tokens:
@@ -88,44 +113,63 @@ def page_tokens(source: str) -> Iterator[tuple[str, str, bool]]:
             parts.append(" ")
         if tag in INLINE and tag != "span":  # a span may be an advert
             continue
-        names = " ".join(filter(None, (name for found in _NAMES.findall(token["attributes"]) for name in found))).lower()
+        names = _names(token)
         if tag not in INLINE:
             text = " ".join(html.unescape("".join(parts)).split())
             parts = []
             if text:
-                yield "text", text, inside > 0
-            yield "tag", f"{token['end']}{tag} {names}", inside > 0
+                yield "text", text, place()
+            yield "tag", f"{token['end']}{tag} {names}", place()
         if token["end"]:
-            inside -= tag in CONTENT and inside > 0
+            if tag in CONTENT and inside:
+                inside.pop()
         elif tag not in VOID and token.start() not in articles and (tag in ASIDE or (tag == "header" and not inside)
-                                  or (tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(names.split()))):
+                                  or (tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(names.split()))
+                                  or (inside and tag not in INLINE and _starts_with(names, ASIDE_NAMES))):
             aside, depth = tag, 1
-        else:
-            inside += tag in CONTENT
+        elif tag in CONTENT:
+            number += tag == "article" and "article" not in inside
+            inside.append(tag)
     text = " ".join(html.unescape("".join(parts)).split())
     if text:
-        yield "text", text, inside > 0
+        yield "text", text, place()
 
 
-def main_text(source: str, template: set[int]) -> str:
-    """The blocks of a page's content slots, one per line.
+def story_blocks(blocks: list[tuple[str, int | None]]) -> list[str]:
+    """The blocks, of ``(text, place)``, of the slots that hold the page's story.
 
-    The slots are those in article or main elements; a page without such
-    elements has them wherever the text is not the template's own."""
-    blocks = [(text, content) for kind, text, content in page_tokens(source) if kind == "text"]
-    if any(content for _, content in blocks):
-        return "\n".join(text for text, content in blocks if content)
-    return "\n".join(text for text, _ in blocks if _key("text", text) not in template)
+    Article and main elements hold it, if there are any.  Several articles that are each
+    shorter than the text around them are cards for other stories."""
+    content = [(text, place) for text, place in blocks if place is not None]
+    if not content:
+        return [text for text, _ in blocks]
+    sizes: dict[int, int] = {}
+    for text, place in content:
+        sizes[place] = sizes.get(place, 0) + len(text)
+    around = [text for text, place in blocks if place == (0 if 0 in sizes else None)]
+    cards = [size for place, size in sizes.items() if place]
+    if len(cards) > 1 and sum(map(len, around)) > max(cards):
+        return around
+    return [text for text, _ in content]
+
+
+def main_text(source: str, template: set[int]) -> str:
+    """The story of a page without its host's template, one block per line."""
+    blocks = [(text, place) for kind, text, place in page_tokens(source) if kind == "text"]
+    return "\n".join(story_blocks([block for block in blocks if _key("text", block[0]) not in template]))
 
 
 def _occurrences(batch) -> dict:
-    rows: dict[str, list] = {name: [] for name in ("page", "host", "token", "count", "place")}
+    rows: dict[str, list] = {name: [] for name in ("page", "host", "story", "token", "count", "place")}
     for page, host, source in zip(*(batch.column(name).to_pylist() for name in ("page", "host", "html"))):
         seen: dict[int, list[int]] = {}
-        for place, (kind, value, _) in enumerate(page_tokens(source or "")):
+        tokens = list(page_tokens(source or ""))
+        for place, (kind, value, _) in enumerate(tokens):
             seen.setdefault(_key(kind, value), [0, place])[0] += 1
+        story = _key("story", "\n".join(story_blocks([(value, place) for kind, value, place in tokens if kind == "text"])))
         rows["page"] += [page] * len(seen)
         rows["host"] += [host] * len(seen)
+        rows["story"] += [story] * len(seen)
         rows["token"] += seen
         rows["count"] += [count for count, _ in seen.values()]
         rows["place"] += [place for _, place in seen.values()]
@@ -137,8 +181,10 @@ def host_templates(pages: DataFrame, min_pages: int, min_share: float, min_token
 
     Occurrence vectors are compared by a sum of hashes over the pages, so a host
     with any number of pages is counted by many tasks."""
-    tokens = stored(map_rows(pages, _occurrences, "page long, host string, token long, count long, place long", rows=512),
-                    "tokens")
+    every = stored(map_rows(pages, _occurrences, "page long, host string, story long, token long, count long, place long",
+                            rows=512), "tokens")
+    told = every.groupBy("host", "story").agg(F.min("page").alias("page")).drop("story")
+    tokens = every.drop("story").join(told, ["host", "page"])
     sizes = tokens.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     vector = F.sum(F.xxhash64("page", "count").cast("decimal(20,0)")).cast("string")
     classes = (tokens.groupBy("host", "token").agg(vector.alias("vector"), F.count("*").alias("on")).join(sizes, "host")

@@ -39,6 +39,31 @@ def test_wrappers_named_like_asides_keep_the_article(before, after):
         assert page_text.main_text(f"<body>{before}{story}{after}</body>", set()) == want
 
 
+STORY, LONG = "<p>The story, told in a few words.</p>", "<p>" + "A reader has much to say. " * 20 + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<article>{STORY}</article><div id='comments'><article>{LONG}</article></div>",
+    f"<main>{STORY}<section class='comments-area'><article>{LONG}</article></section></main>",
+    f"<article>{STORY}<article class='comment-body'>{LONG}</article></article>",
+    f"<div>{STORY}</div><div id='comments'><article>{LONG}</article></div>",
+    f"<div>{STORY}</div>" + "<article><h2>Other story</h2></article>" * 3,
+    f"<main><div>{STORY}</div>" + "<article><h2>Other story</h2></article>" * 3 + "</main>",
+    f"<article><div class='share-buttons'>Share</div>{STORY}<div class='related-posts'>{LONG}</div><div class='cookie-banner'>OK?</div></article>"])
+def test_only_the_story_is_read(page):
+    assert page_text.main_text(f"<html><body class='comments-open'>{page}</body></html>", set()) == "The story, told in a few words."
+
+
+def test_template_inside_articles_goes_and_copies_of_a_story_stay(spark):
+    body = "<article><h1>{0}</h1><div class='x'>Read by millions</div><p>Told {0}</p><div>Call us</div></article>"
+    rows = [(i, f"http://a.example/{i}", body.format(f"story {i}")) for i in range(6)]
+    rows += [(100 + i, f"http://b.example/{i}", body.format("one story")) for i in range(30)]  # too few stories for a template
+    found = {row.page_id: row.text for row in page_text.page_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "story 3\nTold story 3"
+    assert found[104] == "one story\nRead by millions\nTold one story\nCall us"
+
+
 @pytest.mark.parametrize("k", [1, 4, 500])
 def test_neighbours_equal_brute_force(spark, k):
     rng = np.random.default_rng(3)
