@@ -1,32 +1,36 @@
 """Exact top-k search by inner product, with a table of pivot distances.
 
-The distances of every vector to a few fixed pivots are computed once.  By the
-triangle inequality, two vectors are at least as far apart as their distances
-to any one pivot differ, and the largest such difference bounds their inner
-product from above.  Candidates are evaluated in the order of that bound, and
-the search stops, exactly, once no bound reaches the k-th best score.
+The distances of every vector to a few fixed pivots are computed once, and
+vectors with the same nearest pivot are stored together in blocks.  A query's
+first block gives it ``k`` scores to beat.  By the triangle inequality, its
+distances to the pivots and a block's ranges of them bound every score in that
+block from above, and blocks that cannot reach the query's scores are skipped.
+In the others, one matrix product in short floats, widened by its rounding
+error, tells which few candidates need an exact score.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from cadastral.llm.frames import map_rows, stored
 
-_CANDIDATES, _QUERIES = 4096, 512  # vectors in a block
-_STEP = 256  # candidates evaluated between two looks at the bound
+_CANDIDATES, _QUERIES = 32768, 1024  # most vectors in a block
+_BLOCKS = 96  # tables too small for full blocks are dealt into about this many
+_AT_ONCE = 256  # queries, or thousands of exact scores, worked on at a time
 
 
-def _matrix(rows: list[list[int]], width: int) -> np.ndarray:
+def _matrix(rows: pa.ListArray, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones are filled up with zeros."""
     out = np.zeros((len(rows), width), dtype="i8")
-    for row, values in zip(out, rows):
-        row[:len(values)] = values
+    out[np.arange(width) < rows.value_lengths().to_numpy()[:, None]] = rows.flatten().to_numpy()
     return out
 
 
@@ -34,28 +38,43 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.stack([((vectors - pivot).astype("f8") ** 2).sum(axis=1) for pivot in pivots], axis=1))
 
 
-def best_of_block(queries: np.ndarray, query_ids: np.ndarray, query_table: np.ndarray, vectors: np.ndarray,
-                  ids: np.ndarray, table: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-    """``(query id, vector id, score)`` of each query's ``k`` best in one block of vectors, its own row left out."""
-    apart = np.zeros((len(queries), len(vectors)))
-    for q, v in zip(query_table.T, table.T):  # the largest difference over all pivots
-        np.maximum(apart, np.abs(q[:, None] - v[None, :]), out=apart)
-    squares = [(block.astype("f8") ** 2).sum(axis=1) for block in (queries, vectors)]
-    bounds = (squares[0][:, None] + squares[1][None, :] - apart ** 2) / 2
-    bounds += 1 + 1e-9 * (squares[0][:, None] + squares[1][None, :])  # rounding must not lose a candidate
-    found = []
-    for query, query_id, bound in zip(queries, query_ids, bounds):
-        order = np.argsort(-bound)
-        best: list[tuple[int, int]] = []
-        for start in range(0, len(order), _STEP):
-            part = order[start:start + _STEP]
-            if len(best) == k and bound[part[0]] < -best[-1][0]:
-                break
-            part = part[ids[part] != query_id]
-            scores = vectors[part] @ query
-            best = sorted(best + list(zip((-scores).tolist(), ids[part].tolist())))[:k]
-        found += [(int(query_id), vec_id, -score) for score, vec_id in best]
-    return found
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt((vectors.astype("f8") ** 2).sum(axis=1))
+
+
+def within_reach(queries: np.ndarray, query_table: np.ndarray, floors: np.ndarray, vectors: np.ndarray,
+                 table: np.ndarray) -> np.ndarray:
+    """Which queries may have a score of at least their floor in a block of vectors, by the distances to the pivots."""
+    apart = np.maximum(table.min(axis=0) - query_table, query_table - table.max(axis=0)).max(axis=1).clip(0)
+    squares = _norms(queries) ** 2 + _norms(vectors).max() ** 2
+    return (squares - apart ** 2) / 2 + 1 + 1e-9 * squares >= floors  # rounding must not lose a candidate
+
+
+def best_of_block(queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, vectors: np.ndarray,
+                  ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``query ids, vector ids, scores`` of each query's ``k`` best in one block of vectors, its own row left out.
+
+    Scores below a query's floor may be missing."""
+    slack = (vectors.shape[1] + 8) * 2.0 ** -23  # of the product of both lengths: the rounding error, and as much again
+    lengths, own_lengths = _norms(vectors), _norms(queries)
+    upper = (np.column_stack([queries, slack * own_lengths]).astype("f4")
+             @ np.column_stack([vectors, lengths]).astype("f4").T)
+    shared = np.flatnonzero(np.isin(ids, query_ids))
+    upper[:, shared] = np.where(query_ids[:, None] == ids[shared], -np.inf, upper[:, shared])
+    heaps = max(16 * k, 256)
+    if len(ids) >= 2 * heaps:  # k heaps have a best score of at least the k-th best of these
+        tops = upper[:, :len(ids) // heaps * heaps].reshape(len(upper), -1, heaps).max(axis=1)
+        reached = np.partition(tops, heaps - k, axis=1)[:, heaps - k]
+        floors = np.maximum(floors, reached - 3 * slack * own_lengths * lengths.max())
+    rows, columns = np.nonzero((upper >= floors.astype("f4")[:, None]) & (upper > -np.inf))
+    step = _AT_ONCE << 10
+    scores = np.concatenate([np.zeros(0, "i8"), *[
+        np.einsum("ij,ij->i", queries[rows[at:at + step]].astype("i8"), vectors[columns[at:at + step]].astype("i8"))
+        for at in range(0, len(rows), step)]])
+    order = np.lexsort((ids[columns], -scores, rows))
+    rows, columns, scores = rows[order], columns[order], scores[order]
+    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    return query_ids[rows[kept]], ids[columns[kept]], scores[kept]
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, pivots: int = 24) -> DataFrame:
@@ -76,43 +95,66 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024
     whole = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = stored(vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull())
-                    .where(finite).select("vec_id", whole.alias("vector"), is_query.alias("is_query")), "vectors")
-    rows, asked, width = usable.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("vector"))).first()
+                    .where(finite).select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector"),
+                                          F.coalesce(is_query, F.lit(False)).alias("is_query")), "vectors")
+    rows, width, low, high = usable.agg(F.count("*"), F.max(F.size("vector")), F.min(F.array_min("vector")),
+                                        F.max(F.array_max("vector"))).first()
+    width = width or 0
+    kind = next(name for name in ("i2", "i4", "i8") if np.iinfo(name).min <= (low or 0) and (high or 0) <= np.iinfo(name).max)
     chosen = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("vector").collect()
-    centres = _matrix([row.vector for row in chosen], width or 0)
-
-    def pack(batch) -> dict:
-        packed = [_matrix(block, width) for block in batch.column("vectors").to_pylist()]
-        return {"block": batch.column("block"), "ids": [np.array(ids, "i8").tobytes() for ids in
-                                                        batch.column("ids").to_pylist()],
-                "vectors": [block.tobytes() for block in packed],
-                "distances": [_distances(block, centres).tobytes() for block in packed]}
-
-    def blocks(df: DataFrame, total: int, size: int) -> tuple[DataFrame, int]:
-        count = max(1, ceil(total / size))
-        grouped = (df.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias("block"))
-                   .agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
-                   .select("block", F.col("rows.vec_id").alias("ids"), F.col("rows.vector").alias("vectors")))
-        return map_rows(grouped, pack, "block long, ids binary, vectors binary, distances binary", rows=1), count
-
-    candidates, count = blocks(usable, rows, _CANDIDATES)
-    queries, _ = blocks(usable.where("is_query"), asked, _QUERIES)
-    queries = queries.select(F.explode(F.expr(f"sequence(0L, {count - 1}L)")).alias("block"),
-                             *[F.col(name).alias(f"query_{name}") for name in ("ids", "vectors", "distances")])
-
-    def search(batch) -> dict:
+    centres = _matrix(pa.array([row.vector for row in chosen], pa.list_(pa.int64())), width)
+
+    def locate(batch: pa.RecordBatch) -> dict:
+        whole = _matrix(batch.column("vector"), width)
+        table = _distances(whole, centres)
+        return {"vec_id": batch.column("vec_id"), "is_query": batch.column("is_query"), "pivot": table.argmin(axis=1),
+                "vector": [row.tobytes() for row in whole.astype(kind)], "distances": [row.tobytes() for row in table]}
+
+    located = stored(map_rows(usable, locate, "vec_id long, is_query boolean, pivot long, vector binary, distances binary",
+                              rows=4096), "pivot-distances")
+    sizes = {row.pivot: row for row in located.groupBy("pivot").agg(F.count("*").alias("all"), F.count_if("is_query").alias("asked"))
+             .collect()}
+
+    def dealt(most: int, column: str) -> tuple[Column, Column, int]:
+        """``(block of a row, first block of its pivot, number of blocks)``"""
+        parts = [ceil(sizes[pivot][column] / most) or 1 if pivot in sizes else 0 for pivot in range(max(1, len(chosen)))]
+        first, own = (F.element_at(F.lit(numbers).cast("array<long>"), (F.col("pivot") + 1).cast("int"))
+                      for numbers in ([0, *accumulate(parts)][:-1], parts))
+        return first + F.pmod(F.xxhash64("vec_id"), own), first, sum(parts)
+
+    block, home, count = dealt(min(_CANDIDATES, max(1024, ceil(rows / _BLOCKS))), "all")
+    query_block, _, _ = dealt(_QUERIES, "asked")
+    lists = [F.collect_list(F.struct("vec_id", "vector", "distances")).alias("rows")]
+    candidates = located.groupBy(block.alias("block")).agg(*lists).repartition(max(1, count), "block")
+
+    def search(batch: pa.RecordBatch) -> dict:
         found = []
-        for row in batch.to_pylist():
-            unpack = [np.frombuffer(row[name], kind) for name, kind in (
-                ("query_vectors", "i8"), ("query_ids", "i8"), ("query_distances", "f8"),
-                ("vectors", "i8"), ("ids", "i8"), ("distances", "f8"))]
-            sizes = [len(unpack[1])] * 3 + [len(unpack[4])] * 3
-            shaped = [part if i % 3 == 1 else part.reshape(size, -1) for i, (part, size) in enumerate(zip(unpack, sizes))]
-            found += best_of_block(*shaped, k)
-        return dict(zip(("query_id", "vec_id", "score"), zip(*found))) if found else {
+        for row in range(batch.num_rows):
+            asked, others = (batch.column(name)[row].values for name in ("queries", "rows"))
+            (query_ids, queries, query_table), (ids, block, table) = (
+                (part.field("vec_id").to_numpy(), np.frombuffer(b"".join(part.field("vector").to_pylist()), kind).reshape(-1, width),
+                 np.frombuffer(b"".join(part.field("distances").to_pylist())).reshape(-1, len(centres))) for part in (asked, others))
+            floors = asked.field("floor").to_numpy(zero_copy_only=False).astype("f8")
+            floors = np.where(np.isnan(floors), -np.inf, floors)
+            open_ = np.flatnonzero(within_reach(queries, query_table, floors, block, table))
+            for at in range(0, len(open_), _AT_ONCE):
+                part = open_[at:at + _AT_ONCE]
+                found.append(best_of_block(queries[part], query_ids[part], floors[part], block, ids, k))
+        return dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))) if found else {
             "query_id": [], "vec_id": [], "score": []}
 
-    found = map_rows(queries.join(candidates, "block"), search, "query_id long, vec_id long, score long", rows=1)
-    order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    def best(queries: DataFrame, blocks: Column) -> DataFrame:
+        """The ``k`` best of each query in ``blocks``."""
+        packed = (queries.groupBy(query_block.alias("query_block"), home.alias("home"))
+                  .agg(F.collect_list(F.struct("vec_id", "vector", "distances", "floor")).alias("queries"))
+                  .select(F.explode(blocks).alias("block"), "queries").repartition(max(1, count), "block"))
+        found = map_rows(packed.join(candidates, "block").select("queries", "rows"), search,
+                         "query_id long, vec_id long, score long", rows=1)
+        order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    queries = located.where("is_query")
+    first = best(queries.withColumn("floor", F.lit(None).cast("double")), F.array("home"))
+    floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("floor"))
+    return (best(queries.join(floors, "vec_id", "left"), F.sequence(F.lit(0), F.lit(max(1, count) - 1)).cast("array<long>"))
             .select("query_id", "rank", "vec_id", "score"))

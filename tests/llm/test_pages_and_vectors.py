@@ -77,3 +77,18 @@ def test_neighbours_equal_brute_force(spark, k):
     found = nearest.nearest(vectors, F.col("vec_id") % 50 == 0, k=k, pivots=5)
     assert sorted(map(tuple, found.collect())) == sorted(want)
     assert nearest.nearest(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_blocks_out_of_reach_are_skipped_and_others_give_the_exact_best():
+    rng = np.random.default_rng(5)
+    near, far = (rng.integers(-90, 90, (3000, 8)) + shift for shift in (500, -500))
+    near[1000:1040] = near[7]  # ties
+    ids, queries = np.arange(3000), near[:20]
+    pivots = np.array([near[0], far[0]])
+    tables = [nearest._distances(block, pivots) for block in (queries, near, far)]
+    floors = np.full(20, 1000000.0)
+    assert nearest.within_reach(queries, tables[0], floors, near, tables[1]).all()
+    assert not nearest.within_reach(queries, tables[0], floors, far, tables[2]).any()
+    found = nearest.best_of_block(queries, ids[:20], floors, near, ids, 10)
+    want = [(q, i, -score) for q in range(20) for score, i in sorted((-int(near[q] @ near[i]), i) for i in range(3000) if i != q)[:10]]
+    assert list(zip(*(part.tolist() for part in found))) == want
