@@ -70,10 +70,14 @@ def target_exposure(gold: DataFrame, people: DataFrame) -> DataFrame:
 
     Companies and persons are both nodes, so a person with very many companies
     makes as many edges as rows, not pairs of companies.  A link between two
-    companies is two steps of the search."""
+    companies is two steps of the search.  People with a single company, who are
+    most, link nothing and are left out; the others get short numbers."""
+    checkpoint_root(people.sparkSession)
     company = F.concat(F.lit("c"), F.col("cnpj"))
-    person = F.concat(F.lit("p"), F.to_json(F.struct("documento", "nome")))
-    there = people.select(company.alias("src"), person.alias("dst")).distinct()
+    linking = (people.groupBy("documento", "nome").agg(F.min("cnpj").alias("first"), F.max("cnpj").alias("last"))
+               .where("first <> last").select("documento", "nome", F.monotonically_increasing_id().alias("number")).checkpoint())
+    there = people.join(linking, ["documento", "nome"]).select(
+        company.alias("src"), F.concat(F.lit("p"), F.col("number")).alias("dst"))
     edges = there.unionAll(there.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     targets = gold.where("doc_alvo").select(company.alias("node"))
     return (nearest_sources(edges, targets).where(F.col("node").startswith("c"))

@@ -69,3 +69,14 @@ def test_close_knit_groups(spark, odd):
         want = knit_groups([(r.cnpj_a, r.cnpj_b) for r in interlocks.collect() if r.shared_people >= least])
         got = close_knit_groups(interlocks, least).collect()
         assert {tuple(r) for r in got} == want and len(got) == len(want) > 5
+
+
+def test_people_with_one_company_do_not_enter_the_search_for_targets(spark, monkeypatch):
+    from cadastral.operators import reach
+    people = spark.createDataFrame([("1", "d", "A"), ("2", "d", "A"), ("2", "d", "A"), ("2", "e", "B"), ("3", "e", "C")],
+                                   "cnpj string, documento string, nome string")
+    gold = spark.createDataFrame([("1", True), ("3", True), ("2", False)], "cnpj string, doc_alvo boolean")
+    searched, search = [], reach.nearest_sources
+    monkeypatch.setattr(reach, "nearest_sources", lambda edges, sources: searched.append(edges) or search(edges, sources))
+    assert sorted(map(tuple, reach.target_exposure(gold, people).collect())) == [("1", 0, "1"), ("2", 1, "1"), ("3", 0, "3")]
+    assert searched[0].distinct().count() == 4
