@@ -24,6 +24,7 @@ from cadastral.llm.frames import map_rows, stored
 _LEVEL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 _END = b"\n"
 _FILTER_BITS = 28
+_SLICE = 8 << 20  # bytes of text numbered at a time; words and suffixes take some ten times that
 
 
 def numbered_words(texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
@@ -65,7 +66,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             counts += [int(times.sum()), *times.tolist()]
         return {"lang": langs, "word": pa.array(words, pa.binary()).cast("string"), "n": counts}
 
-    return (map_rows(docs, count, "lang string, word string, n long", rows=1 << 20)
+    return (map_rows(docs, count, "lang string, word string, n long", rows=1 << 20, size=_SLICE)
             .groupBy("lang", "word").agg(F.sum("n").alias("n")))
 
 
@@ -152,7 +153,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int, group_suffi
         return pa.table(dict(zip(("first", "second", "third", "n"), columns)))
 
     return (map_rows(docs, suffixes, "group long, firsts binary, seconds binary, fans binary, thirds binary, totals binary",
-                     rows=1 << 20)
+                     rows=1 << 20, size=_SLICE)
             .groupBy("group").applyInArrow(count, "first long, second long, third long, n long"))
 
 

@@ -139,3 +139,13 @@ def test_empty_tables(spark, docs):
     assert collocations.collocations(none).count() == 0
     assert lexical_search.lexical_search(none, items).count() == 0
     assert lexical_search.lexical_search(docs, items.limit(0)).count() == 0
+
+
+def test_phrases_are_counted_in_small_slices_of_text(spark, monkeypatch):
+    from cadastral.llm import collocations
+    sizes, mapped = [], collocations.map_rows
+    monkeypatch.setattr(collocations, "map_rows", lambda *given, size=32 << 20, **more: sizes.append(size) or mapped(
+        *given, size=size, **more))
+    docs = spark.createDataFrame([("en", "red fox, red fox")] * 5, "lang string, text string")
+    assert [row.phrase for row in collocations.collocations(docs).collect()] == ["red fox"]
+    assert sizes and max(sizes) <= 8 << 20
