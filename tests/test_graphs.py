@@ -95,6 +95,20 @@ def test_groups_owners_cycles(spark, which, data_root):
     assert cycles == _cycles(pairs)
 
 
+def test_owners_through_hubs_are_not_searched_one_by_one(spark, monkeypatch):
+    """Made-up companies: three hubs, two of them in a row, and owners that reach the same companies past them as well."""
+    monkeypatch.setattr(ownership, "HUB_BLOCK", 16)
+    searched = []
+    step = ownership._persist_counting
+    monkeypatch.setattr(ownership, "_persist_counting", lambda *given: searched.append(step(*given)) or searched[-1])
+    pairs = [(f"r{i}", f"h{i % 3}") for i in range(240)] + [(f"h{i % 3}", f"c{i}") for i in range(240)]
+    pairs += [("h0", "h1"), ("c4", "h0"), ("r7", "h0"), ("r5", "x"), ("x", "c5"), ("x", "y"), ("y", "h2"), ("r9", "c9"), ("r9", "c1"), ("c1", "c2")]
+    rows = ownership.ultimate_owners(_edges_df(spark, pairs)).collect()
+    want = _ultimate(pairs)
+    assert {(r.cnpj, r.ultimate_owner): r.levels for r in rows} == want and len(rows) == len(want)
+    assert sum(reached for _, reached in searched) < len(want) / 5
+
+
 @pytest.mark.parametrize("block,snapshot", [(2, "sf0.01"), (512, "sf0.01"), (3, "odd")])
 def test_interlocks_brute_force(spark, data_root, block, snapshot):
     import os
