@@ -134,6 +134,17 @@ def test_interlocks_brute_force(spark, data_root, block, snapshot):
     assert {k: v[0] for k, v in portfolio.items()} == {k: len(v) for k, v in by_person.items() if len(v) >= 2}
 
 
+def test_interlocks_take_more_tasks_for_more_pairs(spark):
+    """Made-up people with 20 companies each: a task's share of the pairs stays the same."""
+    def tasks(count):
+        rows = [(f"{person}-{i}", "2", f"name {person}", str(person)) for person in range(count) for i in range(20)]
+        partners = spark.createDataFrame(rows, "cnpj string, tipo_socio string, nome_socio string, documento_socio string")
+        found = people.company_interlocks(partners, task_pairs=100)
+        assert found.count() == count * 190
+        return found.rdd.getNumPartitions()
+    assert tasks(20) >= 38 and tasks(40) >= 76
+
+
 def test_depth_distribution_brute_force(spark, data_root):
     import os
     from collections import Counter
