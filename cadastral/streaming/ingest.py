@@ -167,6 +167,15 @@ def _delete(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def groups_from_state(companies: DataFrame, partners: DataFrame) -> DataFrame:
+    """Partner counts and foreign flags by company key and size, from the two state tables.
+
+    Neither table is broadcast: each batch would send it whole through Spark's driver."""
+    return companies.join(partners.hint("merge"), "cnpj").select(
+        "cnpj", "cod_porte", (F.col("company_rows") * F.col("partners")).alias("qtde_socios"),
+        (F.col("foreign") > 0).alias("flag_socio_estrangeiro"))
+
+
 def _gold_batch(state_dir: str, gold_dir: str, fmt: str):
     from cadastral.operators.indicators import company_rows_by_group, partner_stats_by_key
 
@@ -193,10 +202,7 @@ def _gold_batch(state_dir: str, gold_dir: str, fmt: str):
             _write_batch(new_p, f"{state_dir}/partners", batch_id, fmt)
             state_c = spark.read.format(fmt).schema(COMPANY_STATE).load(_batch_path(f"{state_dir}/companies", batch_id))
             state_p = spark.read.format(fmt).schema(PARTNER_STATE).load(_batch_path(f"{state_dir}/partners", batch_id))
-            groups = state_c.join(state_p, "cnpj").select(
-                "cnpj", "cod_porte", (F.col("company_rows") * F.col("partners")).alias("qtde_socios"),
-                (F.col("foreign") > 0).alias("flag_socio_estrangeiro"))
-            made_versions.append(table_overwrite(gold_from_groups(groups), f"{gold_dir}/{GOLD_TABLE}", fmt))
+            made_versions.append(table_overwrite(gold_from_groups(groups_from_state(state_c, state_p)), f"{gold_dir}/{GOLD_TABLE}", fmt))
             if batch_id not in made_states:
                 made_states.append(batch_id)
             for old in [b for b in made_states if b < batch_id - 1]:

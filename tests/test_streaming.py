@@ -76,3 +76,11 @@ def test_gold_stream_keeps_bounded_state_and_matches_batch(spark, odd, scratch):
     assert _bag(ingest.current_gold(spark, gold)) == _bag(want)
     assert len(os.listdir(os.path.join(state, "companies"))) <= 2
     assert len([v for v in os.listdir(os.path.join(gold, "final_result")) if v.startswith("_v")]) <= 2
+
+
+def test_state_tables_are_not_broadcast(spark):
+    companies = spark.createDataFrame([("1", "03", 2), ("2", "01", 1)], ingest.COMPANY_STATE)
+    partners = spark.createDataFrame([("1", 3, 1)], ingest.PARTNER_STATE)
+    groups = ingest.groups_from_state(companies, partners)
+    assert [tuple(row) for row in groups.collect()] == [("1", "03", 6, True)]
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
