@@ -137,18 +137,24 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int, group_suffi
     def count(table: pa.Table) -> pa.Table:
         def column(name: str, kind: str) -> np.ndarray:
             return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        fans = column("fans", "u4")
-        firsts, seconds = np.repeat(column("firsts", "u8"), fans), np.repeat(column("seconds", "u8"), fans)
-        thirds, totals = column("thirds", "u8"), column("totals", "u4").astype("i8")
-        order = np.lexsort((thirds, seconds, firsts))
-        firsts, seconds, thirds, totals = firsts[order], seconds[order], thirds[order], totals[order]
-        leaves, pairs = _starts(firsts, seconds, thirds), _starts(firsts, seconds)
-        found = [(pairs, np.add.reduceat(totals, pairs), np.zeros(len(pairs), "u8")),
-                 (leaves, np.add.reduceat(totals, leaves), thirds[leaves])]
+        firsts, seconds = column("firsts", "u8"), column("seconds", "u8")
+        order = np.lexsort((seconds, firsts))
+        firsts, seconds = firsts[order], seconds[order]
+        starts = _starts(firsts, seconds)
+        firsts, seconds = firsts[starts], seconds[starts]
+        # leaves carry their pair's place among these, which takes a quarter of the pair itself
+        pair = np.empty(len(order), "u4")
+        pair[order] = np.repeat(np.arange(len(starts), dtype="u4"), np.diff(np.append(starts, len(order))))
+        pair, thirds, totals = np.repeat(pair, column("fans", "u4")), column("thirds", "u8"), column("totals", "u4")
+        order = np.lexsort((thirds, pair))
+        pair, thirds, totals = pair[order], thirds[order], totals[order]
+        leaves, pairs = _starts(pair, thirds), _starts(pair)
+        found = [(pairs, np.add.reduceat(totals, pairs, dtype="i8"), np.zeros(len(pairs), "u8")),
+                 (leaves, np.add.reduceat(totals, leaves, dtype="i8"), thirds[leaves])]
         rows = []
         for level, (at, n, last) in enumerate(found):
             enough = (n >= min_count) & ((last > 0) | (level == 0))
-            rows.append((firsts[at][enough], seconds[at][enough], last[enough], n[enough]))
+            rows.append((firsts[pair[at[enough]]], seconds[pair[at[enough]]], last[enough], n[enough]))
         columns = [np.concatenate(parts).astype("i8") for parts in zip(*rows)]
         return pa.table(dict(zip(("first", "second", "third", "n"), columns)))
 
@@ -166,7 +172,7 @@ def _top(rows: DataFrame, by: str, spread: Column, order: list[Column], k: int)
 
 
 def collocations(docs: DataFrame, min_count: int = 10, max_share: float = 0.5, k: int = 2000,
-                 group_suffixes: int = 1 << 22) -> DataFrame:
+                 group_suffixes: int = 1 << 20) -> DataFrame:
     """The ``k`` strongest phrases of each language in ``docs(lang, text)``: ``lang, rank, phrase, a, l, r, n, score``.
 
     Phrases have two or three words, stand within a piece of text between
