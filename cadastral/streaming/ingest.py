@@ -232,6 +232,8 @@ def current_gold(spark: SparkSession, gold_dir: str, fmt: str = "parquet") -> Da
 
 # ---- arrivals per day ---------------------------------------------------------
 
+DAY_PARTITIONS = 8  # of the running counts, which have one row per day
+
 def arrivals_by_day(files: DataFrame) -> DataFrame:
     """Per UTC day of arrival: ``files, bytes, routed_files``.  Works on a
     streaming or a static files DataFrame."""
@@ -247,11 +249,22 @@ def start_arrivals_stream(files: DataFrame, out_dir: str, checkpoint_dir: str, f
                           available_now: bool = True) -> StreamingQuery:
     """Maintain the per-day arrival counts (a stateful streaming aggregation
     in complete mode); after each batch the table at ``out_dir`` holds the
-    counts so far."""
+    counts so far.
+
+    Every task of a stateful stream reports on all partitions of the state, so
+    what reaches Spark's driver grows with the square of their number.  A new
+    stream therefore keeps its counts in at most ``DAY_PARTITIONS``; the
+    session's own setting stays as it is."""
     def handle(counts: DataFrame, batch_id: int) -> None:
         table_overwrite(counts, out_dir, fmt)
     writer = (arrivals_by_day(files.select("path", "modification_time", "length"))
               .writeStream.outputMode("complete").foreachBatch(handle)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    conf = files.sparkSession.conf
+    partitions = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", min(int(partitions), DAY_PARTITIONS))
+    try:
+        return writer.start()  # the stream takes its own copy of the settings
+    finally:
+        conf.set("spark.sql.shuffle.partitions", partitions)

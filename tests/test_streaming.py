@@ -84,3 +84,19 @@ def test_state_tables_are_not_broadcast(spark):
     groups = ingest.groups_from_state(companies, partners)
     assert [tuple(row) for row in groups.collect()] == [("1", "03", 6, True)]
     assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
+def test_daily_counts_keep_a_small_state(spark, odd, scratch):
+    files = spark.read.parquet(os.path.join(odd, "landed_files.parquet"))
+    files.write.parquet(f"{scratch}/log")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        stream = ingest.arrivals_log_stream(spark, f"{scratch}/log")
+        ingest.start_arrivals_stream(stream, f"{scratch}/days", f"{scratch}/checkpoint").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "24"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    parts = [name for name in os.listdir(f"{scratch}/checkpoint/state/0") if name.isdigit()]
+    assert len(parts) == ingest.DAY_PARTITIONS
+    assert sorted(table_scan(spark, f"{scratch}/days").collect()) == sorted(ingest.arrivals_by_day(files).collect())
