@@ -10,7 +10,10 @@ found without expanding what precedes it.
 from __future__ import annotations
 
 import os
+import re
+from codecs import charmap_decode
 from functools import lru_cache
+from operator import add
 from zlib import crc32
 
 import numpy as np
@@ -20,14 +23,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from cadastral.llm.frames import map_rows
 from cadastral.llm.parts import cut, lay_out
 
 _BLOCK = 1024  # documents
-_CELLS = 1 << 20  # pairs are first counted by a hash, to sort only those that can be frequent
+_CELLS = 1 << 20  # pairs are first counted by a hash, to tell apart only those that can be frequent
 _SCHEMA = ("shard long, block long, n_tokens long, doc_ids array<long>, symbol_ends array<long>, token_ends array<long>, "
            "rules binary, rule_lengths binary, symbols binary")
+# The visible character that stands for each byte in byte-level vocabularies.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = "".join(chr(byte if byte in _VISIBLE else 256 + sum(other not in _VISIBLE for other in range(byte)))
+                 for byte in range(256))
+# Letters of common scripts, up to the end or an ASCII character that is no letter.  Other words are left to the tokenizer.
+_LETTERS = ("A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481\u048a-\u0513\u05d0-\u05ea"
+            "\u0621-\u063a\u0641-\u064a\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3")
+_END = "\ud800"  # closes each part; no text holds it
+_WORD = rf" [{_LETTERS}]++(?=[\0-@\[-`{{-\x7f{_END}])"
+_FIRST, _REST = re.compile(f"({_WORD}|)[^{_END}]*{_END}"), re.compile(f"(?:{_WORD}|)([^{_END}]*){_END}")
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first_symbol: int, min_count: int = 64,
@@ -47,12 +61,11 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_symbol: int, min_count: in
         cells = (pairs * 0x9E3779B1 >> 32) & (_CELLS - 1)  # of both ids
         often = np.flatnonzero(~last[:-1])
         often = often[np.bincount(cells[often], minlength=_CELLS)[cells[often]] >= min_count]
-        distinct, times = np.unique(pairs[often], return_counts=True)
-        distinct = distinct[times >= min_count]
-        if not len(distinct):
+        coded = pa.array(pairs[often]).dictionary_encode()
+        distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        frequent = np.bincount(which, minlength=len(distinct))[which] >= min_count
+        if not frequent.any():
             break
-        which = np.minimum(np.searchsorted(distinct, pairs[often]), len(distinct) - 1)
-        frequent = distinct[which] == pairs[often]
         at, which = often[frequent], which[frequent]
         # of overlapping places take every second one, from the left
         run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
@@ -118,34 +131,52 @@ def expand_range(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, fi
     return ids
 
 
-def encode_parts(encoder: Tokenizer, opening: np.ndarray, parts: list[str]) -> dict[str, bytes]:
-    """Ids of each part.  ``opening`` tells which tokens begin with a space.
-
-    Words are encoded many at a time, since only their first token has a space."""
-    words = [part for part in parts if part.rfind(" ") == 0]
-    others = [part for part in parts if part.rfind(" ") != 0]
-    joined = ["".join(words[start:start + 20_000]) for start in range(0, len(words), 20_000)]
-    known = {part: np.array(one.ids, "<u4").tobytes()
-             for part, one in zip(others, encoder.encode_batch_fast(others, add_special_tokens=False))}
-    if words:
-        ids = np.concatenate([one.ids for one in encoder.encode_batch_fast(joined, add_special_tokens=False)])
-        starts = np.flatnonzero(opening[ids]) * 4
-        data = ids.astype("<u4").tobytes()
-        known.update((word, data[start:end]) for word, start, end in
-                     zip(words, starts.tolist(), [*starts[1:].tolist(), len(data)]))
-    return known
+class Encoder:
+    """Encodes parts of texts with one byte-level tokenizer; remembers what it has met.
+
+    Splitting a part takes the tokenizer longer than finding the tokens.  So a word's
+    letters, which are never split, are encoded apart from what follows them."""
+
+    def __init__(self, tokenizer: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
+        self.general, self.unsplit = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
+        self.general.encode_special_tokens = self.unsplit.encode_special_tokens = True
+        self.unsplit.pre_tokenizer = CharDelimiterSplit(" ")
+        splitter = self.general.pre_tokenizer
+        self.by_words = (self.general.normalizer is None and getattr(splitter, "use_regex", False)
+                         and not splitter.add_prefix_space)
+        tokens = sorted(self.general.get_vocab().items(), key=lambda entry: entry[1])
+        self.opening = np.array([token[:1] == _BYTES[32] for token, _ in tokens])
+        self.known = {"": b""}
+
+    def encode(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part, as little-endian 32-bit integers."""
+        if len(self.known) > 500_000:
+            self.known = {"": b""}
+        known = self.known
+        letters, rests = [""] * len(parts), parts
+        if self.by_words:
+            joined = _END.join([*parts, ""])
+            letters, rests = _FIRST.findall(joined), _REST.findall(joined)
+        rest = list(set(rests).difference(known))
+        known.update((part, np.array(one.ids, "<u4").tobytes())
+                     for part, one in zip(rest, self.general.encode_batch_fast(rest, add_special_tokens=False)))
+        words = list(set(letters).difference(known))
+        for start in range(0, len(words), 1000):
+            some = words[start:start + 1000]
+            visible = charmap_decode("".join(some).encode(), "strict", _BYTES)[0].replace(_BYTES[32], " " + _BYTES[32])
+            ids = np.array(self.unsplit.encode(visible, add_special_tokens=False).ids, "<u4")
+            starts = np.flatnonzero(self.opening[ids]) * 4  # only a word's first token has a space
+            data = ids.tobytes()
+            known.update((word, data[begin:end]) for word, begin, end in
+                         zip(some, starts.tolist(), [*starts[1:].tolist(), len(data)]))
+        return list(map(add, map(known.get, letters), map(known.get, rests)))
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
-    """The tokenizer, which of its tokens begin with a space, and the ids of the parts met so far.
-
-    A Python worker keeps them for its next task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
-    encoder = Tokenizer.from_str(tokenizer)
-    encoder.encode_special_tokens = True
-    tokens = sorted(encoder.get_vocab().items(), key=lambda entry: entry[1])
-    return encoder, np.array([token[:1] == "\u0120" for token, _ in tokens]), {}
+def _encoder(tokenizer: str) -> Encoder:
+    """A Python worker keeps it for its next task."""
+    return Encoder(tokenizer)
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> None:
@@ -158,17 +189,13 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> Non
     state = {"blocks": 0}  # anew in each task
 
     def block(rows) -> dict:
-        encoder, opening, known = _encoder(tokenizer)
+        encoder = _encoder(tokenizer)
         parts, codes, starts = cut(rows.column("text").fill_null(""))
-        if len(known) > 500_000:
-            known.clear()
-        new = [part for part in parts if part not in known]
-        known.update(encode_parts(encoder, opening, new))
-        texts = lay_out([known[part] for part in parts], codes, starts)
+        texts = lay_out(encoder.encode(parts), codes, starts)
         ends = np.frombuffer(texts.buffers()[1], "i4").astype("i8")[1:] // 4
         ids = np.insert(np.frombuffer(texts.buffers()[2], "<u4", count=ends[-1]), ends, end_id)
         ends = ends + np.arange(1, len(ends) + 1)
-        first_symbol = max(encoder.get_vocab_size(), end_id + 1)
+        first_symbol = max(encoder.general.get_vocab_size(), end_id + 1)
         symbols, symbol_ends, rules = compress(ids, ends, first_symbol)
         state["blocks"] += 1
         narrow = "<u2" if first_symbol + len(rules) <= 1 << 16 else "<u4"
